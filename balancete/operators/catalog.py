@@ -116,6 +116,26 @@ def merge_ledger(ledger: DataFrame, plan: DataFrame, run_at: dt.datetime = DEFAU
     return kept.unionByName(planned)
 
 
-def write_ledger(ledger: DataFrame, path: str) -> None:
-    """Replace the ledger table at ``path`` as a whole (call after the planned files are loaded)."""
-    ledger.write.mode("overwrite").parquet(path)
+def write_ledger(ledger: DataFrame, root: str, run_at: dt.datetime = DEFAULT_RUN_AT) -> str:
+    """Write the merged ledger as a new whole snapshot under ``root`` and return its folder.
+
+    Call it only after the planned files are loaded. Each run writes a new
+    folder named by its run time, so an interrupted run never leaves a half
+    ledger behind and nothing earlier is deleted; readers take the newest
+    complete snapshot with ``read_ledger``.
+    """
+    folder = f"{root.rstrip('/')}/run_at={run_at.strftime('%Y%m%dT%H%M%S')}"
+    ledger.write.parquet(folder)
+    return folder
+
+
+def read_ledger(spark, root: str) -> DataFrame:
+    """The newest complete ledger snapshot written by ``write_ledger`` under ``root``."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [st.getPath().toString() for st in fs.listStatus(base)
+            if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    if not done:
+        raise FileNotFoundError(f"no complete ledger snapshot under {root}")
+    return spark.read.parquet(max(done))

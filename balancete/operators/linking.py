@@ -140,8 +140,8 @@ def unlinked_stocks(by_sector: DataFrame, matches: DataFrame, linked: DataFrame)
 
 
 def write_linked_table(linked: DataFrame, path: str) -> None:
-    """Write the linked table as comma-separated UTF-8 text with a header."""
-    (linked.write.mode("overwrite")
+    """Write the linked table as a new folder of comma-separated UTF-8 text with a header."""
+    (linked.write
      .option("header", True).option("encoding", "UTF-8").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
