@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.operators import linking, pages, registry, sectors, statements
+from balancete.session import reliable_checkpoint
 from balancete.sources import tables
 
 DEFAULT_INDEX = sectors.DEFAULT_INDEX
@@ -87,35 +88,49 @@ def name_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.name_similarity(registry_trading_names(spark, data_dir))
 
 
-def _match(spark: SparkSession, data_dir: str, index: str, exact: bool) -> DataFrame:
-    names = index_by_sector(spark, data_dir, index).select("Companies")
-    candidates = registry_trading_names(spark, data_dir).select("trading_name")
-    return linking.best_matches(names, candidates, "Companies", "trading_name", exact=exact)
+def _link_inputs(spark: SparkSession, data_dir: str, index: str) -> tuple[DataFrame, DataFrame]:
+    """Index members by sector and active issuers with trading names, each built once.
+
+    Both come from parsed pages and feed several joins of the linking jobs,
+    so they are written once to the checkpoint folder instead of re-parsing
+    the pages for every consumer.
+    """
+    by_sector = reliable_checkpoint(index_by_sector(spark, data_dir, index))
+    trading = reliable_checkpoint(registry_trading_names(spark, data_dir))
+    return by_sector, trading
+
+
+def _best(by_sector: DataFrame, trading: DataFrame, exact: bool) -> DataFrame:
+    return linking.best_matches(by_sector.select("Companies"), trading.select("trading_name"),
+                                "Companies", "trading_name", exact=exact)
 
 
 def fuzzy_name_join(spark: SparkSession, data_dir: str, index: str = DEFAULT_INDEX) -> DataFrame:
-    return _match(spark, data_dir, index, exact=True)
+    return _best(*_link_inputs(spark, data_dir, index), exact=True)
 
 
 def fuzzy_name_join_blocked(spark: SparkSession, data_dir: str, index: str = DEFAULT_INDEX) -> DataFrame:
-    return _match(spark, data_dir, index, exact=False)
+    return _best(*_link_inputs(spark, data_dir, index), exact=False)
+
+
+def _linked(by_sector: DataFrame, trading: DataFrame) -> tuple[DataFrame, DataFrame]:
+    matches = reliable_checkpoint(_best(by_sector, trading, exact=True))
+    return linking.link_stocks(by_sector, matches, trading), matches
 
 
 def link_stocks_to_issuers(spark: SparkSession, data_dir: str, index: str = DEFAULT_INDEX,
                            output_path: str | None = None) -> DataFrame:
     """Linked stocks; when ``output_path`` is given the table is also written there as CSV."""
-    linked = linking.link_stocks(index_by_sector(spark, data_dir, index),
-                                 fuzzy_name_join(spark, data_dir, index),
-                                 registry_trading_names(spark, data_dir))
+    linked, _ = _linked(*_link_inputs(spark, data_dir, index))
     if output_path is not None:
         linking.write_linked_table(linked, output_path)
     return linked
 
 
 def unlinked_index_stocks(spark: SparkSession, data_dir: str, index: str = DEFAULT_INDEX) -> DataFrame:
-    return linking.unlinked_stocks(index_by_sector(spark, data_dir, index),
-                                   fuzzy_name_join(spark, data_dir, index),
-                                   link_stocks_to_issuers(spark, data_dir, index))
+    by_sector, trading = _link_inputs(spark, data_dir, index)
+    linked, matches = _linked(by_sector, trading)
+    return linking.unlinked_stocks(by_sector, matches, linked)
 
 
 def sector_current_ratio(spark: SparkSession, data_dir: str, index: str = DEFAULT_INDEX) -> DataFrame:
