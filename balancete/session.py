@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC time, adaptive execution with skew-join
 # splitting and runtime broadcast of small shuffle outputs, and no web UI.
+# Rows handed to Python carry whole zip files or HTML pages, so Arrow batches
+# are capped at 256 rows and 64 MiB instead of the default 10,000 rows.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
