@@ -117,8 +117,17 @@ def stopped_filers(lines: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Groups of rows equal in all twelve columns (null equal to null) that occur twice or more."""
-    return (lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Groups of rows equal in all twelve columns (null equal to null) that occur twice or more.
+
+    Rows are first counted by a 64-bit hash of all columns, which shuffles
+    eight bytes per row; only rows whose hash occurs twice or more are then
+    grouped by their full values, which also settles hash collisions.
+    """
+    row_hash = F.xxhash64(*LINE_COLUMNS)
+    repeated = (lines.select(row_hash.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") >= 2).select("_h"))
+    candidates = lines.withColumn("_h", row_hash).join(repeated, "_h", "left_semi")
+    return (candidates.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") >= 2))
 
 
