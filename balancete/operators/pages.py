@@ -109,6 +109,13 @@ def index_table_rows(index_pages: DataFrame) -> DataFrame:
     )
 
 
+def first_table_rows(pages: DataFrame) -> DataFrame:
+    """Every row of each page's first table: its position, the header texts and the cell texts."""
+    extracted = extract_elements(pages.select("url", "fetched_at", "html"))
+    return extracted.select("url", "fetched_at", "table_header",
+                            F.posexplode("table_rows").alias("row_no", "cells"))
+
+
 def listing_root(code: Column) -> Column:
     """First four characters of a ticker: the listing code of the issuer."""
     return F.substring(code, 1, 4)

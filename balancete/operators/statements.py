@@ -289,3 +289,30 @@ def account_forecast(lines: DataFrame, length: int = 4, horizon_months: int = 12
         F.coalesce(F.col("slope") * F.lit(365.25), F.lit(0.0)).alias("slope_per_year"),
         F.when(F.col("points") >= 2, F.lit("linear_trend")).otherwise(F.lit("last_value")).alias("method"),
     )
+
+
+# Widest pivot produced; wider layouts should use the long or map forms.
+MAX_PIVOT_COLUMNS = 2000
+
+
+def _pivot_values(df: DataFrame, col: str) -> list:
+    """Sorted distinct values of a pivot column: a chart of accounts or a list of dates, never data volume."""
+    values = [r[0] for r in df.select(col).distinct().limit(MAX_PIVOT_COLUMNS + 1).collect()]
+    if len(values) > MAX_PIVOT_COLUMNS:
+        raise ValueError(f"more than {MAX_PIVOT_COLUMNS} distinct {col} values; use the long form instead")
+    return sorted(v for v in values if v is not None)
+
+
+def wide_panel(lines: DataFrame, length: int = 4) -> DataFrame:
+    """The tidy panel with one column per account code (codes without any value get no column)."""
+    cells = panel_cells(lines, length)
+    codes = _pivot_values(cells, "CD_CONTA")
+    return cells.groupBy("DT_REFER", "CD_CVM").pivot("CD_CONTA", codes).agg(F.first("value"))
+
+
+def date_pivot(lines: DataFrame) -> DataFrame:
+    """Each company's latest-layout accounts as rows, with one column of averaged amounts per statement date."""
+    history = company_history(lines)
+    dates = _pivot_values(history, "DT_REFER")
+    wide = history.groupBy("CD_CVM", "CD_CONTA", "DS_CONTA").pivot("DT_REFER", dates).agg(F.first("value"))
+    return wide.withColumnsRenamed({str(d): d.isoformat() for d in dates})

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balancete.operators import linking, pages, registry, sectors, statements
-from balancete.session import reliable_checkpoint
+from balancete.session import reliable_checkpoint, scratch_path
 from balancete.sources import tables
 
 DEFAULT_INDEX = sectors.DEFAULT_INDEX
@@ -21,6 +21,16 @@ def active_issuers(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.active_issuers(tables.filer_registry(spark, data_dir))
 
 
+def registry_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active issuers with every registry column."""
+    return registry.active_issuers(tables.filer_registry(spark, data_dir), short=False)
+
+
+def html_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header and cell texts of every row of the first table of each stored index page."""
+    return pages.first_table_rows(tables.index_pages(spark, data_dir))
+
+
 def issuers_from_list(spark: SparkSession, data_dir: str, col: str = "DENOM_COMERC") -> DataFrame:
     names = registry.sheet_company_names(tables.sector_sheets(spark, data_dir))
     return registry.issuers_from_list(tables.filer_registry(spark, data_dir), names, col)
@@ -151,3 +161,11 @@ def current_ratio_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     q = F.percentile_approx("current_ratio", [0.25, 0.5, 0.75], accuracy)
     return ratios.groupBy("DT_REFER").agg(F.count(F.lit(1)).alias("count"), q.alias("_q")).select(
         "DT_REFER", "count", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))
+
+
+def csv_sink(spark: SparkSession, data_dir: str, index: str = DEFAULT_INDEX) -> DataFrame:
+    """The linked table written as CSV to a new folder under the checkpoint root, then read back."""
+    linked = link_stocks_to_issuers(spark, data_dir, index)
+    folder = scratch_path(spark, "linked-csv")
+    linking.write_linked_table(linked, folder)
+    return linking.read_linked_table(spark, folder, linked.schema)

@@ -128,3 +128,29 @@ def latest_version_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_filings(spark: SparkSession, data_dir: str, days: int = 180) -> DataFrame:
     return quality.late_filings(_lines(spark, data_dir), days)
+
+
+def current_period_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every statement line of the current year."""
+    return statements.current_lines(_lines(spark, data_dir))
+
+
+def account_depth_filter(spark: SparkSession, data_dir: str, length: int = 4) -> DataFrame:
+    """Current-year lines whose account code has at most ``length`` characters."""
+    return statements.depth_filter(statements.current_lines(_lines(spark, data_dir)), length)
+
+
+def latest_layout(spark: SparkSession, data_dir: str, length: int = 4) -> DataFrame:
+    """Account code and label pairs of the short current-year lines at their latest date, across all companies."""
+    kept = statements.depth_filter(statements.current_lines(_lines(spark, data_dir)), length)
+    return statements.latest_layout_pairs(kept)
+
+
+def pivot_by_account(spark: SparkSession, data_dir: str, length: int = 4) -> DataFrame:
+    """The tidy panel with one column per account code."""
+    return statements.wide_panel(_lines(spark, data_dir), length)
+
+
+def pivot_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's latest-layout accounts with one column per statement date."""
+    return statements.date_pivot(_lines(spark, data_dir))
