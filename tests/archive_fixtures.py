@@ -111,6 +111,7 @@ def write_files(folder: Path, files: list[list[dict]], first: int = 0) -> list[P
 
 _DATE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 _INT = re.compile(r"^\s*[+-]?\d+\s*$")
+_NUMBER = re.compile(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
 
 
 def _date(v):
@@ -129,6 +130,8 @@ def _bigint(v):
 
 
 def _amount(v):
+    if not _NUMBER.match(v):
+        raise ValueError(v)
     d = decimal.Decimal(v.strip())
     if not d.is_finite():
         raise ValueError(v)
