@@ -4,8 +4,8 @@ The catalog is a breadth-first walk over the link table of the latest fetch
 of every listing page. Each step joins the frontier to the link table and
 keeps links never reached before (a left anti-join), so repeated and cyclic
 links end the walk. The link table is parsed once and written to the
-session's checkpoint folder; every step's frontier is checkpointed too, so
-the plan stays short and a lost executor never forces re-parsing pages.
+session's checkpoint folder; every level's new URLs are checkpointed too, so
+the plan stays a flat union and a lost executor never forces re-parsing pages.
 """
 
 from __future__ import annotations
@@ -44,31 +44,49 @@ def latest_entries(listing_pages: DataFrame) -> DataFrame:
 
 
 def catalog_descendants(listing_pages: DataFrame, root: str = DEFAULT_ROOT,
-                        entries: DataFrame | None = None, max_depth: int = 1000) -> DataFrame:
-    """Every URL reachable from ``root`` with its smallest link distance."""
+                        entries: DataFrame | None = None) -> DataFrame:
+    """Every URL reachable from ``root`` with its smallest link distance.
+
+    Each level adds only URLs never reached before, so the walk ends after at
+    most as many levels as there are distinct URLs; in practice after the
+    depth of the site. The reached set is the union of the written levels.
+    """
     entries = entries if entries is not None else latest_entries(listing_pages)
     edges = reliable_checkpoint(entries.select(F.col("url").alias("parent"), F.col("link").alias("child"))
                                 .filter(F.col("child").isNotNull()).distinct())
     spark = listing_pages.sparkSession
-    reached = spark.createDataFrame([(root, 0)], "url string, depth int")
-    frontier = reached
-    for depth in range(1, max_depth + 1):
+    frontier = spark.createDataFrame([(root, 0)], "url string, depth int")
+    levels = [frontier]
+    depth = 0
+    while True:
+        depth += 1
+        reached = _union(levels).select("url")
         step = (frontier.filter(~is_file(F.col("url"))).select(F.col("url").alias("parent"))
                 .join(edges, "parent", "inner")
                 .select(F.col("child").alias("url")).distinct()
-                .join(reached.select("url"), "url", "left_anti")
+                .join(reached, "url", "left_anti")
                 .select("url", F.lit(depth).alias("depth")))
         step = reliable_checkpoint(step)
         if step.isEmpty():
-            break
-        reached = reliable_checkpoint(reached.unionByName(step))
+            return _union(levels)
+        levels.append(step)
         frontier = step
-    return reached
+
+
+def _union(levels: list[DataFrame]) -> DataFrame:
+    out = levels[0]
+    for level in levels[1:]:
+        out = out.unionByName(level)
+    return out
 
 
 def file_catalog(listing_pages: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
-    """Every data file under ``root`` with the modified time its parent listing shows."""
-    entries = latest_entries(listing_pages)
+    """Every data file under ``root`` with the modified time its parent listing shows.
+
+    The listing entries feed both the walk and the modified times, so the
+    pages are parsed once and the entries written to the checkpoint folder.
+    """
+    entries = reliable_checkpoint(latest_entries(listing_pages))
     reached = catalog_descendants(listing_pages, root, entries)
     files = reached.filter(is_file(F.col("url"))).select("url")
     parents = reached.filter(~is_file(F.col("url"))).select("url")
