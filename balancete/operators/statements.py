@@ -316,3 +316,39 @@ def date_pivot(lines: DataFrame) -> DataFrame:
     dates = _pivot_values(history, "DT_REFER")
     wide = history.groupBy("CD_CVM", "CD_CONTA", "DS_CONTA").pivot("DT_REFER", dates).agg(F.first("value"))
     return wide.withColumnsRenamed({str(d): d.isoformat() for d in dates})
+
+
+# Standard ratios of the regulator's chart of accounts: name, numerator codes
+# (summed), denominator code. 1 total assets, 1.01 current assets, 2.01
+# current liabilities, 2.02 non-current liabilities, 2.03 equity, 3.01
+# revenue, 3.11 net income.
+STANDARD_RATIOS = [
+    ("current_ratio", ["1.01"], "2.01"),
+    ("debt_to_assets", ["2.01", "2.02"], "1"),
+    ("equity_to_assets", ["2.03"], "1"),
+    ("return_on_equity", ["3.11"], "2.03"),
+    ("return_on_assets", ["3.11"], "1"),
+    ("net_margin", ["3.11"], "3.01"),
+    ("asset_turnover", ["3.01"], "1"),
+]
+
+
+def ratio_panel(lines: DataFrame, length: int = 4, ratios: list[tuple] | None = None) -> DataFrame:
+    """Several account ratios for every panel row in one aggregation.
+
+    A numerator of several codes is their sum and is null when any of them is
+    missing; a ratio is null when an operand is missing or the denominator is 0.
+    """
+    ratios = ratios or STANDARD_RATIOS
+    codes = sorted({c for _, nums, den in ratios for c in [*nums, den]})
+    cells = panel_cells(lines, length).filter(F.col("CD_CONTA").isin(codes))
+    code = F.col("CD_CONTA")
+    values = cells.groupBy("DT_REFER", "CD_CVM").agg(
+        *[F.max(F.when(code == F.lit(c), F.col("value"))).alias(c) for c in codes])
+    out = []
+    for name, nums, den in ratios:
+        numerator = F.col(f"`{nums[0]}`")
+        for c in nums[1:]:
+            numerator = numerator + F.col(f"`{c}`")
+        out.append(safe_ratio(numerator, F.col(f"`{den}`")).alias(name))
+    return values.select("DT_REFER", "CD_CVM", *out)

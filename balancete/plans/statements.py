@@ -154,3 +154,8 @@ def pivot_by_account(spark: SparkSession, data_dir: str, length: int = 4) -> Dat
 def pivot_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's latest-layout accounts with one column per statement date."""
     return statements.date_pivot(_lines(spark, data_dir))
+
+
+def ratio_panel(spark: SparkSession, data_dir: str, length: int = 4) -> DataFrame:
+    """Liquidity, leverage, return and margin ratios for every company and date."""
+    return statements.ratio_panel(_lines(spark, data_dir), length)

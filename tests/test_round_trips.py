@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from balancete.operators.statements import STANDARD_RATIOS
 from balancete.plans import linking, statements
 
 
@@ -31,3 +32,19 @@ def test_csv_sink_reads_back_the_linked_table(spark, sf_small):
     want = sorted(tuple(r) for r in linking.link_stocks_to_issuers(spark, sf_small).collect())
     got = sorted(tuple(r) for r in linking.csv_sink(spark, sf_small).collect())
     assert got == want and got
+
+
+def test_ratio_panel_matches_the_panel_cells(spark, sf_small):
+    panel = {(r.DT_REFER, r.CD_CVM): r.cells for r in statements.tidy_panel(spark, sf_small).collect()}
+    rows = statements.ratio_panel(spark, sf_small).collect()
+    assert {(r.DT_REFER, r.CD_CVM) for r in rows} <= set(panel)
+    for r in rows:
+        cells = panel[(r.DT_REFER, r.CD_CVM)]
+        for name, nums, den in STANDARD_RATIOS:
+            parts = [cells.get(c) for c in nums]
+            d = cells.get(den)
+            want = None if None in parts or d in (None, 0.0) else sum(parts) / d
+            got = r[name]
+            assert (got is None and want is None) or math.isclose(got, want, rel_tol=1e-12), (name, got, want)
+    current = {(r.DT_REFER, r.CD_CVM): r.current_ratio for r in statements.current_ratio(spark, sf_small).collect()}
+    assert all(current[(r.DT_REFER, r.CD_CVM)] == r.current_ratio for r in rows)
