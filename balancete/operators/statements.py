@@ -334,14 +334,14 @@ STANDARD_RATIOS = [
 
 
 def ratio_panel(lines: DataFrame, length: int = 4, ratios: list[tuple] | None = None) -> DataFrame:
-    """Several account ratios for every panel row in one aggregation.
+    """Several account ratios for every panel row (null where undefined) in one aggregation.
 
     A numerator of several codes is their sum and is null when any of them is
     missing; a ratio is null when an operand is missing or the denominator is 0.
     """
     ratios = ratios or STANDARD_RATIOS
     codes = sorted({c for _, nums, den in ratios for c in [*nums, den]})
-    cells = panel_cells(lines, length).filter(F.col("CD_CONTA").isin(codes))
+    cells = panel_cells(lines, length)
     code = F.col("CD_CONTA")
     values = cells.groupBy("DT_REFER", "CD_CVM").agg(
         *[F.max(F.when(code == F.lit(c), F.col("value"))).alias(c) for c in codes])

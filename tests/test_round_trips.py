@@ -37,7 +37,7 @@ def test_csv_sink_reads_back_the_linked_table(spark, sf_small):
 def test_ratio_panel_matches_the_panel_cells(spark, sf_small):
     panel = {(r.DT_REFER, r.CD_CVM): r.cells for r in statements.tidy_panel(spark, sf_small).collect()}
     rows = statements.ratio_panel(spark, sf_small).collect()
-    assert {(r.DT_REFER, r.CD_CVM) for r in rows} <= set(panel)
+    assert {(r.DT_REFER, r.CD_CVM) for r in rows} == set(panel)
     for r in rows:
         cells = panel[(r.DT_REFER, r.CD_CVM)]
         for name, nums, den in STANDARD_RATIOS:
