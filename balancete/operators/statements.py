@@ -62,6 +62,22 @@ def latest_layout_pairs(lines: DataFrame) -> DataFrame:
     return at_latest_date(lines).select("CD_CONTA", "DS_CONTA").distinct()
 
 
+def latest_layout_codes(lines: DataFrame, max_inline: int = MAX_INLINE_CODES) -> list[str] | None:
+    """The codes present at the latest date, found with one aggregate over the lines.
+
+    Each code's last date is aggregated map-side to one row per code (a chart
+    of accounts, not data volume); the codes whose last date is the overall
+    latest date form the layout. None when there are more than
+    ``max_inline`` codes, for the caller to use a join instead.
+    """
+    last = [tuple(r) for r in lines.groupBy("CD_CONTA").agg(F.max("DT_REFER").alias("last"))
+            .limit(max_inline + 1).collect()]
+    if len(last) > max_inline:
+        return None
+    latest = max((d for _, d in last if d is not None), default=None)
+    return sorted(c for c, d in last if c is not None and d is not None and d == latest)
+
+
 def restrict_to_codes(lines: DataFrame, codes: DataFrame, max_inline: int = MAX_INLINE_CODES) -> DataFrame:
     """Keep lines whose CD_CONTA is in ``codes``.
 
@@ -97,7 +113,10 @@ def panel_cells(lines: DataFrame, length: int = 4) -> DataFrame:
     date (found after both filters), averaged per date, company and code.
     """
     kept = depth_filter(current_lines(lines), length).select("DT_REFER", "CD_CVM", "CD_CONTA", "VL_CONTA")
-    return account_cells(restrict_to_codes(kept, latest_layout(kept)), ["DT_REFER", "CD_CVM"])
+    codes = latest_layout_codes(kept)
+    if codes is None:
+        return account_cells(restrict_to_codes(kept, latest_layout(kept)), ["DT_REFER", "CD_CVM"])
+    return account_cells(kept.filter(F.col("CD_CONTA").isin(codes)), ["DT_REFER", "CD_CVM"])
 
 
 def cells_to_map(cells: DataFrame, keys: list[str]) -> DataFrame:
