@@ -58,8 +58,16 @@ def latest_layout(lines: DataFrame) -> DataFrame:
 
 
 def latest_layout_pairs(lines: DataFrame) -> DataFrame:
-    """Distinct (code, label) pairs at the latest date; a null label is a pair of its own."""
-    return at_latest_date(lines).select("CD_CONTA", "DS_CONTA").distinct()
+    """Distinct (code, label) pairs at the latest date; a null label is a pair of its own.
+
+    A pair is at the latest date exactly when its own last date is the overall
+    latest, so one aggregate per pair (a chart of accounts, aggregated
+    map-side) and a scalar subquery over that small result find the layout;
+    the subquery reuses the aggregate's shuffle instead of scanning again.
+    """
+    per_pair = lines.groupBy("CD_CONTA", "DS_CONTA").agg(F.max("DT_REFER").alias("_last"))
+    latest = per_pair.agg(F.max("_last")).scalar()
+    return per_pair.filter(F.col("_last") == latest).select("CD_CONTA", "DS_CONTA")
 
 
 def latest_layout_codes(lines: DataFrame, max_inline: int = MAX_INLINE_CODES) -> list[str] | None:
