@@ -99,7 +99,7 @@ def restrict_to_codes(lines: DataFrame, codes: DataFrame, max_inline: int = MAX_
     if len(fetched) <= max_inline:
         values = [c for c in fetched if c is not None]
         return lines.filter(F.col("CD_CONTA").isin(values))
-    return lines.join(codes.select("CD_CONTA"), "CD_CONTA", "left_semi")
+    return lines.join(codes.select("CD_CONTA"), "CD_CONTA", "left_semi").select(*lines.columns)
 
 
 def mean_amount(col: str = "VL_CONTA") -> Column:
