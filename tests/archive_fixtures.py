@@ -77,6 +77,7 @@ def archive_rows() -> list[list[dict]]:
         [line(13, "DELTA", "3.01", "Receita", "5")[h] for h in HEADER],
         ["só", "dois"],
     ])})
+    # deliberately truncated, made up for the test: not readable as zip
     p2_corrupt = p2_good[: len(p2_good) // 2]
     p3_only = zip_bytes({"dfc_md_cia_aberta_con_2019t3.csv": member(HEADER, [
         line(14, "EPSILON", "6.01", "Caixa", "123456789012345678.0123456789", date="2019-09-30"),
