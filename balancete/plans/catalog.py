@@ -37,3 +37,15 @@ def ledger_orphans(spark: SparkSession, data_dir: str, root: str = catalog.DEFAU
 def ingest_ledger_merge(spark: SparkSession, data_dir: str, run_at: dt.datetime = catalog.DEFAULT_RUN_AT,
                         root: str = catalog.DEFAULT_ROOT) -> DataFrame:
     return catalog.merge_ledger(tables.ingest_ledger(spark, data_dir), refresh_plan(spark, data_dir, root), run_at)
+
+
+def record_refresh(spark: SparkSession, data_dir: str, ledger_root: str,
+                   run_at: dt.datetime = catalog.DEFAULT_RUN_AT, root: str = catalog.DEFAULT_ROOT) -> str:
+    """Write the merged ledger of a refresh run as a new snapshot under ``ledger_root``; return its folder.
+
+    Call it once the planned files have been fetched and loaded (for example
+    after the incremental ingest has processed them), so the ledger never
+    claims a file whose rows are not in the statement table.
+    """
+    merged = ingest_ledger_merge(spark, data_dir, run_at, root)
+    return catalog.write_ledger(merged, ledger_root, run_at)
