@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -32,7 +34,9 @@ def build_session(master: str | None = None, app_name: str = "balancete",
     """Create or reuse a session with the library's settings.
 
     On a cluster leave ``master`` unset so that spark-submit decides; tests pass
-    ``local[*]`` and a small shuffle partition count.
+    ``local[*]`` and a small shuffle partition count. Only the keys of
+    ``DEFAULT_CONF`` are set; the shuffle partition count is left to the
+    cluster unless given, and ``extra`` overrides any default.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
