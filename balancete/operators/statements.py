@@ -123,8 +123,13 @@ def panel_cells(lines: DataFrame, length: int = 4) -> DataFrame:
     kept = depth_filter(current_lines(lines), length).select("DT_REFER", "CD_CVM", "CD_CONTA", "VL_CONTA")
     codes = latest_layout_codes(kept)
     if codes is None:
-        return account_cells(restrict_to_codes(kept, latest_layout(kept)), ["DT_REFER", "CD_CVM"])
-    return account_cells(kept.filter(F.col("CD_CONTA").isin(codes)), ["DT_REFER", "CD_CVM"])
+        layout_lines = restrict_to_codes(kept, latest_layout(kept))
+    else:
+        layout_lines = kept.filter(F.col("CD_CONTA").isin(codes))
+    # One shuffle by (date, company) serves both the cell mean and every
+    # per-row aggregate that follows (panel maps, ratios, pivots), so cells
+    # are never shuffled a second time.
+    return account_cells(layout_lines.repartition("DT_REFER", "CD_CVM"), ["DT_REFER", "CD_CVM"])
 
 
 def cells_to_map(cells: DataFrame, keys: list[str]) -> DataFrame:
