@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 from balancete.operators import pages
-from balancete.sources.html import page_elements
+from balancete.sources.html import extract_elements, page_elements
 
 WHEN = dt.datetime(2020, 6, 1, 12, 0)
 ISSUER = "https://exchange.example.test/empresas/Consulta.asp?CodCVM={code}&ViewDoc=1#a"
@@ -77,3 +77,15 @@ def test_unclosed_cells_and_anchors_close_like_html5():
     el = page_elements("<table><tr><td>one<td>two<tr><td>three</table><a href='x'>first<a href='y'>second")
     assert el["td_texts"] == ["one", "two", "three"]
     assert el["a_texts"] == ["first", "second"] and el["a_hrefs"] == ["x", "y"]
+
+
+def test_extraction_survives_messy_markup(spark, odd_dir, sf_small):
+    for data_dir in (odd_dir, sf_small):
+        pages_df = spark.read.parquet(f"{data_dir}/pages.parquet")
+        out = extract_elements(pages_df.select("page_id", "url", "html"))
+        rows = out.collect()
+        assert len(rows) == pages_df.count()
+        assert all(r.a_texts is not None or r.td_texts is None for r in rows)
+        want = {r.page_id: len(page_elements(r.html)["a_texts"] or []) if r.html is not None else None
+                for r in pages_df.collect()}
+        assert {r.page_id: (len(r.a_texts) if r.a_texts is not None else None) for r in rows} == want
