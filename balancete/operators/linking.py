@@ -10,9 +10,9 @@ other side only.
 ``best_matches(..., exact=True)`` returns the true best candidate: a pair that
 shares no key scores at most ``UNBLOCKED_SCORE_BOUND``, so only names whose
 blocked best is at or below that bound are re-scored, against candidates
-whose length still allows a score at least as high. ``exact=False`` also
-drops very frequent keys and skips the re-scoring, trading some recall for a
-bounded number of pairs.
+whose length still allows a score at least as high. ``exact=False`` drops
+very frequent keys, which bounds the number of pairs; a pair sharing only
+such keys may then be missed, while weak names are still re-scored.
 """
 
 from __future__ import annotations
@@ -82,8 +82,11 @@ def best_matches(names: DataFrame, candidates: DataFrame, name_col: str, cand_co
         c_keys = c_keys.join(frequent.select("key"), "key", "left_anti")
     pairs = n_keys.join(c_keys, "key", "inner").select("name", "name_norm", "cand", "cand_norm").distinct()
     best = _pick_best(_score_pairs(pairs))
-    if exact:
-        best = _exact_rest(n, c, best)
+    # Weak or missing matches are re-scored against every candidate whose
+    # length still allows a better score; in exact mode this makes the answer
+    # exact, in blocked mode it recovers unrelated names at the cost of those
+    # few names only.
+    best = _exact_rest(n, c, best)
     return best.select(F.col("name").alias(name_col), F.col("cand").alias(cand_col),
                        F.col("score").alias("match_score"))
 
