@@ -154,6 +154,29 @@ def sector_current_ratio(spark: SparkSession, data_dir: str, index: str = DEFAUL
                  F.median("current_ratio").alias("median_ratio")))
 
 
+def sector_ratio_panel(spark: SparkSession, data_dir: str, index: str = DEFAULT_INDEX,
+                       accuracy: int = 10000) -> DataFrame:
+    """Count, mean and approximate median of every standard ratio per sector, date and ratio.
+
+    The ratio panel is turned long (one row per company, date and defined
+    ratio) and aggregated with a bounded quantile sketch, so each task merges
+    partial sketches rather than gathering a sector's values in one place.
+    The median is a value of the group whose rank is within 1/accuracy of
+    the group size from the middle.
+    """
+    ratios = statements.ratio_panel(tables.filing_lines(spark, data_dir))
+    names = [name for name, _, _ in statements.STANDARD_RATIOS]
+    sectors_of = link_stocks_to_issuers(spark, data_dir, index).select("CD_CVM", "Sectors").distinct()
+    cells = F.explode(F.array(*[F.struct(F.lit(n).alias("ratio"), F.col(n).alias("value")) for n in names]))
+    long = (ratios.select("DT_REFER", "CD_CVM", cells.alias("r"))
+            .select("DT_REFER", "CD_CVM", "r.ratio", "r.value")
+            .filter(F.col("value").isNotNull()))
+    return (long.join(sectors_of, "CD_CVM", "inner")
+            .groupBy("Sectors", "DT_REFER", "ratio")
+            .agg(F.count(F.lit(1)).alias("companies"), F.avg("value").alias("mean_value"),
+                 F.percentile_approx("value", 0.5, accuracy).alias("median_value")))
+
+
 def current_ratio_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of the current ratio per date (rank error at most 1/accuracy of the count)."""
     ratios = statements.current_ratio(tables.filing_lines(spark, data_dir)).filter(

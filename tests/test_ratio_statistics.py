@@ -45,3 +45,27 @@ def test_quartiles_are_within_one_percent_of_rank(spark, sf_small):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == q]
             assert any(abs(k - target) <= slack for k in ranks), (date, p, q)
+
+
+def test_sector_ratio_panel(spark, sf_small):
+    sectors = {(r.CD_CVM, r.Sectors) for r in linking.link_stocks_to_issuers(spark, sf_small).collect()}
+    groups = defaultdict(list)
+    for r in statements.ratio_panel(spark, sf_small).collect():
+        for name, value in r.asDict().items():
+            if name in ("DT_REFER", "CD_CVM") or value is None:
+                continue
+            for cd, sector in sectors:
+                if cd == r.CD_CVM:
+                    groups[(sector, r.DT_REFER, name)].append(value)
+    got = {(r.Sectors, r.DT_REFER, r.ratio): r for r in linking.sector_ratio_panel(spark, sf_small).collect()}
+    assert set(got) == set(groups) and got
+    for key, values in groups.items():
+        r = got[key]
+        values.sort()
+        n = len(values)
+        assert r.companies == n
+        assert math.isclose(r.mean_value, statistics.fmean(values), rel_tol=1e-9, abs_tol=1e-12)
+        assert r.median_value in values
+        target, slack = math.ceil(0.5 * n), math.ceil(n / 10000)
+        ranks = [i + 1 for i, v in enumerate(values) if v == r.median_value]
+        assert any(abs(k - target) <= slack for k in ranks), key
