@@ -30,3 +30,13 @@ def test_flagship_scan_is_pruned_and_filtered(spark, sf_small):
     plan = statements.current_ratio(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(ORDEM_EXERC)" in plan or "EqualTo(ORDEM_EXERC" in plan
     assert "source_file" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_ratio_panel_stays_in_the_jvm_with_pruned_scans(spark, sf_small):
+    plan = _plan(statements.ratio_panel(spark, sf_small))
+    assert not any(node in plan for node in PYTHON_NODES), plan
+    assert "EqualTo(ORDEM_EXERC" in plan
+    schemas = [part.split("\n")[0] for part in plan.split("ReadSchema:")[1:]]
+    assert schemas
+    for schema in schemas:
+        assert not any(col in schema for col in ("source_file", "DS_CONTA", "DENOM_CIA", "received_at")), schema
