@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from balancete.session import reliable_checkpoint
+
 # Period flag of current-year lines: "ÚLTIMO" spelled with a precomposed Ú
 # (U+00DA). Prior-year comparatives are flagged "PENÚLTIMO".
 CURRENT_PERIOD = "ÚLTIMO"
@@ -338,8 +340,13 @@ def wide_panel(lines: DataFrame, length: int = 4) -> DataFrame:
 
 
 def date_pivot(lines: DataFrame) -> DataFrame:
-    """Each company's latest-layout accounts as rows, with one column of averaged amounts per statement date."""
-    history = company_history(lines)
+    """Each company's latest-layout accounts as rows, with one column of averaged amounts per statement date.
+
+    The history is needed twice, for its dates and for the pivot, so it is
+    written once to the checkpoint folder; it holds averaged cells, far fewer
+    rows than the lines it is built from.
+    """
+    history = reliable_checkpoint(company_history(lines))
     dates = _pivot_values(history, "DT_REFER")
     wide = history.groupBy("CD_CVM", "CD_CONTA", "DS_CONTA").pivot("DT_REFER", dates).agg(F.first("value"))
     return wide.withColumnsRenamed({str(d): d.isoformat() for d in dates})
