@@ -333,8 +333,12 @@ def _pivot_values(df: DataFrame, col: str) -> list:
 
 
 def wide_panel(lines: DataFrame, length: int = 4) -> DataFrame:
-    """The tidy panel with one column per account code (codes without any value get no column)."""
-    cells = panel_cells(lines, length)
+    """The tidy panel with one column per account code (codes without any value get no column).
+
+    The cells are written once to the checkpoint folder, since both the list
+    of codes and the pivot read them.
+    """
+    cells = reliable_checkpoint(panel_cells(lines, length))
     codes = _pivot_values(cells, "CD_CONTA")
     return cells.groupBy("DT_REFER", "CD_CVM").pivot("CD_CONTA", codes).agg(F.first("value"))
 
