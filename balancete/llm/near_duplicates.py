@@ -68,24 +68,26 @@ def _sketches(text: str, width: int, entries: int) -> Column:
     return sketched(text)
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, threshold: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose full shingle sets are alike enough."""
+def _full_sets(met: DataFrame, nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``node, runs``: the whole shingle set of each node in ``met``, from the text of its first document."""
 
     @F.pandas_udf("array<long>")
     def full_set(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(t, width).view(np.int64) for t in texts], dtype=object)
 
-    pairs = reliable_checkpoint(pairs)
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = nodes.join(needed, "node").select("node", F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
+    wanted = nodes.join(met, "node").select("node", F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
     texts = docs.select(F.col("doc_id").alias("_doc"), "text").join(
         wanted, F.col("_doc").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
-    sets = reliable_checkpoint(texts.select("node", full_set("text").alias("runs")).dropDuplicates(["node"]))
+    return reliable_checkpoint(texts.select("node", full_set("text").alias("runs")))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose full shingle sets are alike enough."""
     left = sets.select(F.col("node").alias("a"), F.col("runs").alias("left"))
     right = sets.select(F.col("node").alias("b"), F.col("runs").alias("right"))
     both = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("left", "right")))
     union = F.size("left") + F.size("right") - F.col("shared")
-    return reliable_checkpoint(both.filter(100 * F.col("shared") >= threshold * union).select("a", "b"))
+    return reliable_checkpoint(both.filter(100 * F.col("shared") >= threshold * union).select("a", "b").distinct())
 
 
 def _may_link(left: str, right: str, threshold: int) -> Column:
@@ -98,6 +100,22 @@ def _may_link(left: str, right: str, threshold: int) -> Column:
     return ((100 * F.least(n, m) >= threshold * F.greatest(n, m)) & ((100 + threshold) * apart <= (100 - threshold) * (n + m)))
 
 
+def _pairs_apart(met: DataFrame, nodes: DataFrame, roots: DataFrame, entries: int, threshold: int) -> DataFrame:
+    """Pairs (a, b) of nodes that share a table key, are in different components so far and may yet be linked.
+
+    Sharing a key means agreeing in an entry of each collection, so it is enough to meet on the first collection's
+    entries; a pair is taken only at the first of these on which it agrees.
+    """
+    members = nodes.join(met, "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = members.select("node", "root", "size", "parity", "entries", F.posexplode(F.slice("entries", 1, entries)).alias("at", "entry"))
+    side = lambda s: members.select(*[F.col(c).alias(f"{s}_{c}") for c in members.columns])
+    agree = F.zip_with("a_entries", "b_entries", lambda x, y: x == y)
+    pair = ((F.col("a_entry") == F.col("b_entry")) & (F.col("a_at") == F.col("b_at")) & (F.col("a_root") < F.col("b_root"))
+            & _may_link("a", "b", threshold) & (F.array_position(agree, F.lit(True)) == F.col("a_at") + 1)
+            & F.array_contains(F.slice(agree, entries + 1, entries), F.lit(True)))
+    return side("a").join(side("b"), pair).select(F.col("a_node").alias("a"), F.col("b_node").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
     """``doc_id, text_hash, n_shingles, node, component_id`` for each row of ``docs``.
 
@@ -115,27 +133,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
     nodes = reliable_checkpoint(rows.filter("size > 0").groupBy("node").agg(
         F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("size").alias("size"),
         F.first("entries").alias("entries"), F.first("parity").alias("parity")))
-    pairs_of = [F.xxhash64(F.lit(i * entries + j), F.col("entries")[i], F.col("entries")[entries + j])
-                for i in range(entries) for j in range(entries)]
-    keys = nodes.select("node", F.explode(F.array(*pairs_of)).alias("key"))
-    stars = keys.withColumn("hub", F.min("node").over(Window.partitionBy("key"))).filter("hub != node")
-    keys = reliable_checkpoint(stars.select("key", "hub", "node"))
+    tables = [F.xxhash64(F.lit(i * entries + j), F.col("entries")[i], F.col("entries")[entries + j])
+              for i in range(entries) for j in range(entries)]
+    keys = nodes.select("node", F.explode(F.array(*tables)).alias("key"))
+    hubs = keys.withColumn("hub", F.min("node").over(Window.partitionBy("key"))).filter("hub != node")
+    hubs = reliable_checkpoint(hubs.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
     about = lambda side: nodes.select(F.col("node").alias(side), F.col("size").alias(f"{side}_size"), F.col("parity").alias(f"{side}_parity"))
-    near = keys.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    near = near.join(about("a"), "a").join(about("b"), "b").filter(_may_link("a", "b", threshold)).select("a", "b")
-    links = _linked(near, nodes, docs, width, threshold)
-    roots = components(links)
-
-    members = keys.select("key", "node").union(keys.select("key", F.col("hub").alias("node")).distinct())
-    members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high").select("key")
-    members = members.join(mixed, "key").join(nodes.select("node", "size", "parity"), "node")
-    side = lambda s: members.select("key", F.col("node").alias(s), F.col("root").alias(f"{s}_root"), F.col("size").alias(f"{s}_size"),
-                                    F.col("parity").alias(f"{s}_parity"))
-    apart = F.col("a_root") < F.col("b_root")
-    far = side("a").join(side("b").withColumnRenamed("key", "key_b"), (F.col("key") == F.col("key_b")) & apart & _may_link("a", "b", threshold))
-    more = _linked(far.select("a", "b").distinct(), nodes, docs, width, threshold)
-    roots = components(links.union(more))
+    near = hubs.join(about("a"), "a").join(about("b"), "b").filter(_may_link("a", "b", threshold)).select("a", "b")
+    met = hubs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = _full_sets(met, nodes, docs, width)
+    links = _linked(near, sets, threshold)
+    apart = _pairs_apart(met, nodes, components(links), entries, threshold)
+    roots = components(links.union(_linked(apart, sets, threshold)))
 
     named = nodes.select("node", "least_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
