@@ -7,7 +7,7 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -49,60 +49,74 @@ class Transducer:
                 coded[token] = token
             elif len(bare) == 1:
                 coded[token] = chr(_LAST + ord(bare))
-        self.ranks = {}
+        self.ranks: dict[tuple[str, str], int] = {}
+        # How each token came about: the rank of its merge and the two parts; single symbols have rank -1.
+        self.made = {code: (-1, "", "") for code in coded.values()}
         for rank, (left, right) in enumerate(merges):
-            self.ranks.setdefault((coded[left], coded[right]), rank)
-            coded.setdefault(left + right, coded[left] + coded[right])
-        ids = {code: vocabulary[token] for token, code in coded.items() if token in vocabulary}
-        self.ids = {code: i for code, i in ids.items() if self._merged(code) == [code]}
+            pair = coded[left], coded[right]
+            self.ranks.setdefault(pair, rank)
+            coded.setdefault(left + right, "".join(pair))
+            self.made.setdefault("".join(pair), (rank, *pair))
+        self.ids = {code: vocabulary[token] for token, code in coded.items() if token in vocabulary}
+        self.endings = {code[i:] for code in self.ids for i in range(len(code))}
         self.lookahead = max(map(len, self.ids))
-        self.fits = lru_cache(1 << 18)(lambda left, right: self._merged(left + right) == [left, right])
-
-    def _merged(self, symbols: str) -> list[str]:
-        """Apply the merge list to a short string, best rank first."""
-        parts = list(symbols)
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(pair, 1 << 60), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 60:
-                break
-            parts[at: at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def encode(self, symbols: Iterable[str]) -> Iterator[int]:
+        self.fits = lru_cache(1 << 16)(self._fits)
+
+    def _fits(self, left: str, right: str) -> bool:
+        """Whether the two tokens side by side encode to themselves.
+
+        Merges are undone from the latest back. If the parts that touch at the border would have merged before the
+        undone merge came, the border would not have lasted. Of equal merges the leftmost comes first.
+        """
+        ranks, made = self.ranks, self.made
+        before = len(ranks) + 1
+        while True:
+            if ranks.get((left, right), before) < before:
+                return False
+            one, other = made[left], made[right]
+            if one[0] > other[0]:
+                before, left = one[0], one[2]
+            elif other[0] >= 0:
+                before, right = other[0] + 1, other[1]
+            else:
+                return True
+
+    def encode(self, word: str) -> Iterator[int]:
         """Token ids of one word, given as symbols of which the last is marked as such."""
-        ids, fits, reach = self.ids, self.fits, self.lookahead
-        tail, last, done, check = "", {0: ""}, 0, 2 * reach
-        n = 0
-        for symbol in symbols:
-            n += 1
-            tail = tail[1 - reach:] + symbol if len(tail) >= reach else tail + symbol
-            for length in range(min(len(tail), n - done), 0, -1):
-                token = tail[-length:]
-                if token in ids and (before := last.get(n - length)) is not None and (not before or fits(before, token)):
-                    last[n] = token
+        ids, endings, fits = self.ids, self.endings, self.fits
+        last, done, check = [""], 0, 2 * self.lookahead
+        for end in range(1, len(word) + 1):
+            for start in range(end - 1, done - 1, -1):
+                token = word[start:end]
+                if token in ids:
+                    if start == 0 or (last[start - done] and fits(last[start - done], token)):
+                        last.append(token)
+                        break
+                elif token not in endings:
                     break
-            if n - done >= check:
-                settled = self._meeting(last, n, done)
+            if len(last) <= end - done:
+                last.append("")
+            if end - done >= check:
+                settled = self._meeting(last, end, done)
                 yield from self._trace(last, settled, done)
-                last = {i: t for i, t in last.items() if i >= settled}
-                done = settled
-                check = max(2 * reach, 2 * (n - done))
-        yield from self._trace(last, n, done)
+                last, done = last[settled - done:], settled
+                check = max(2 * self.lookahead, 2 * (end - done))
+        yield from self._trace(last, len(word), done)
 
-    def _meeting(self, last: dict[int, str], n: int, done: int) -> int:
+    def _meeting(self, last: list[str], end: int, done: int) -> int:
         """The latest place that the chains from all possible starts of the next token run through."""
-        live = {i for i in range(max(done, n - self.lookahead + 1), n + 1) if i in last}
+        live = {i for i in range(max(done, end - self.lookahead + 1), end + 1) if i == done or last[i - done]}
         while len(live) > 1:
             far = max(live)
             live.remove(far)
-            live.add(max(done, far - len(last[far])) if far > done else done)
+            live.add(max(done, far - len(last[far - done])))
         return live.pop()
 
-    def _trace(self, last: dict[int, str], end: int, start: int) -> list[int]:
-        out = []
-        while end > start:
-            out.append(self.ids[last[end]])
-            end -= len(last[end])
+    def _trace(self, last: list[str], end: int, start: int) -> list[int]:
+        out, at = [], end
+        while at > start:
+            out.append(self.ids[last[at - start]])
+            at -= len(last[at - start])
         return out[::-1]
 
 
@@ -141,8 +155,8 @@ class WordTokenizer:
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             for piece in self._pieces.findall(part):
                 raw = piece.encode("utf-8")
-                symbols = (self._symbols[b] if i < len(raw) else chr(_LAST + ord(self._symbols[b])) for i, b in enumerate(raw, 1))
-                out += self.transducer.encode(symbols)
+                symbols = raw.decode("latin-1").translate(self._symbols)
+                out += self.transducer.encode(symbols[:-1] + chr(_LAST + ord(symbols[-1])))
         return tuple(out)
 
     def _cached(self, run: str) -> tuple[int, ...]:

@@ -26,7 +26,7 @@ REPORT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_re
           "chars_per_token double, byte_share double, token_entropy double, n_tokens long")
 _SYMBOLS = "#*$%&|<>"
 _SPACE = " \t\n\v\f\r"
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 100_000
 
 
 @lru_cache(maxsize=2)
