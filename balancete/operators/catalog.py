@@ -22,7 +22,7 @@ from balancete.session import reliable_checkpoint
 DEFAULT_ROOT = "https://data.example.org/dados/CIA_ABERTA/"
 FILE_SUFFIXES = (".zip", ".txt", ".csv")
 ARCHIVE_MARK = ".zip"
-DEFAULT_RUN_AT = dt.datetime(2020, 3, 15, 0, 0, 0)
+DEFAULT_RUN_AT = dt.datetime(2020, 3, 15, tzinfo=dt.timezone.utc)
 
 
 def is_file(url: Column) -> Column:

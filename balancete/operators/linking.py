@@ -153,4 +153,4 @@ def write_linked_table(linked: DataFrame, path: str) -> None:
 def read_linked_table(spark, path: str, schema) -> DataFrame:
     """Read a linked table written by ``write_linked_table`` with its declared schema."""
     return (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+            .option("multiLine", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

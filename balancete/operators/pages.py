@@ -26,7 +26,8 @@ def query_param(url: Column, name: str) -> Column:
 
 
 def nonempty_trimmed(c: Column) -> Column:
-    return F.nullif(F.trim(c), F.lit(""))
+    """The text without white space around it, line ends and no-break spaces included; null if nothing is left."""
+    return F.nullif(F.regexp_replace(c, r"^[\s\u00a0]+|[\s\u00a0]+$", ""), F.lit(""))
 
 
 def page_trading_name(issuer_pages: DataFrame, position: int = 2) -> DataFrame:
@@ -99,13 +100,14 @@ def index_table_rows(index_pages: DataFrame) -> DataFrame:
     header, cells = F.col("table_header"), F.col("cells")
     qty = nonempty_trimmed(F.regexp_replace(_column_of(header, cells, "Theoretical Qty"), ",", ""))
     weight = nonempty_trimmed(_column_of(header, cells, "Part. (%)"))
+    number = F.nanvl(weight.try_cast("double"), F.lit(None).cast("double"))
     return rows.select(
         "index_name", "fetched_at",
         nonempty_trimmed(_column_of(header, cells, "Code")).alias("Code"),
         nonempty_trimmed(_column_of(header, cells, "Stock")).alias("Stock"),
         nonempty_trimmed(_column_of(header, cells, "Type")).alias("Type"),
         qty.try_cast("bigint").alias("qty"),
-        weight.try_cast("double").alias("weight_pct"),
+        F.when(F.abs(number) < float("inf"), number).alias("weight_pct"),
     )
 
 
@@ -159,5 +161,5 @@ def listing_entries(listing_pages: DataFrame) -> DataFrame:
         F.concat(F.col("url"), href).alias("link"),
         F.get(F.col("a_texts"), F.col("_start") + pos - 1).alias("name"),
         text.alias("modified_text"),
-        F.try_to_timestamp(F.trim(text), F.lit(LISTING_TIME_FORMAT)).alias("modified_at"),
+        F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{LISTING_TIME_FORMAT} X")).alias("modified_at"),
     )

@@ -41,9 +41,9 @@ WITH body AS (
 )
 SELECT coalesce(o.from_sheet, n.from_sheet) AS from_sheet, coalesce(o.to_sheet, n.to_sheet) AS to_sheet,
        coalesce(o.Listing, n.Listing) AS Listing,
-       CASE WHEN o.Listing IS NULL THEN 'added' WHEN n.Listing IS NULL THEN 'removed' ELSE 'moved' END AS change,
+       CASE WHEN o.to_sheet IS NULL THEN 'added' WHEN n.to_sheet IS NULL THEN 'removed' ELSE 'moved' END AS change,
        o.Segments AS old_segment, n.Segments AS new_segment, o.Sectors AS old_sector, n.Sectors AS new_sector
-FROM old o FULL OUTER JOIN new n ON o.to_sheet = n.to_sheet AND o.Listing = n.Listing
-WHERE o.Listing IS NULL OR n.Listing IS NULL
+FROM old o FULL OUTER JOIN new n ON o.to_sheet = n.to_sheet AND o.Listing IS NOT DISTINCT FROM n.Listing
+WHERE o.to_sheet IS NULL OR n.to_sheet IS NULL
    OR o.Sectors IS DISTINCT FROM n.Sectors OR o.Subsectors IS DISTINCT FROM n.Subsectors
    OR o.Segments IS DISTINCT FROM n.Segments
