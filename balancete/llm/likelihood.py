@@ -134,4 +134,4 @@ def score_documents(docs: DataFrame, training: Column, model: str | None = None)
 def likelihood_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every document, learned from six sevenths of them; the others are marked as held out."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return score_documents(docs, F.crc32(F.col("doc_id").cast("string")) % 7 != 2)
+    return score_documents(docs, ~F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -68,6 +68,11 @@ def text_bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Python tasks take 1,000 texts at a time, so that long ones don't add up in a worker's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def bucket_bits(rows: int) -> int:
     """Bits of a hash that deal ``rows`` into buckets, so that buckets and rows in each are near the square root."""
     return max(1, round(math.log2(max(rows, 1)) / 2))

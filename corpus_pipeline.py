@@ -13,21 +13,25 @@ from balancete.llm.mixing import mixed_documents
 from balancete.llm.near_duplicates import without_near_duplicates
 from balancete.llm.quality import good_documents
 from balancete.llm.secret_scan import redact_secrets
+from balancete.llm.text import bound_batches
 from balancete.session import scratch_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the word rules or that the tokeniser covers badly."""
+    bound_batches(spark)
     return good_documents(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 percent of its five-word shingles."""
+    bound_batches(spark)
     return without_near_duplicates(docs)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials and random strings by a mark."""
+    bound_batches(spark)
     return redact_secrets(docs)
 
 
@@ -38,6 +42,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add token ids and the text that they decode to."""
+    bound_batches(spark)
     return tokenized_documents(docs)
 
 
