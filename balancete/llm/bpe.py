@@ -203,7 +203,8 @@ def token_ids(text: str | Column, tokenizer: str | None = None) -> Column:
         encode = _tokenizer(path).encode
         return pd.Series([encode(t) for t in texts], dtype=object)
 
-    return encoded(text)
+    # Spark would otherwise encode again for every use of the ids.
+    return encoded.asNondeterministic()(text)
 
 
 def token_text(ids: str | Column, tokenizer: str | None = None, names: bool = False) -> Column:

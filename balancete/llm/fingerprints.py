@@ -149,7 +149,8 @@ def fingerprint(text: str | Column) -> Column:
     def prints(texts: pd.Series) -> pd.Series:
         return pd.Series(sketches(texts), dtype=object)
 
-    return prints(text)
+    # Spark would otherwise build the sketches again for every use of a fingerprint.
+    return prints.asNondeterministic()(text)
 
 
 def likeness(left: str | Column, right: str | Column) -> Column:
@@ -174,10 +175,12 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("_range", F.when(F.col("doc_id").isNull(), -1).otherwise(
         F.size(F.filter(cuts, lambda c: c < F.col("doc_id")))))
     heads = sorted(docs.groupBy("_range").agg(F.max("doc_id").alias("top")).collect(), reverse=True)
-    lend = F.lit(None).cast("int")
-    for i, head in enumerate(heads):
-        lend = F.when((F.col("_range") == head["_range"]) & F.col("doc_id").eqNullSafe(F.lit(head["top"]).cast("long")),
-                      F.lit(heads[i - 1]["_range"])).otherwise(lend)
+    places = range(-1, max((h["_range"] for h in heads), default=-1) + 1)
+    top = {h["_range"]: h["top"] for h in heads}
+    before = {h["_range"]: heads[i - 1]["_range"] for i, h in enumerate(heads)}
+    at = F.col("_range") + 1
+    first = F.col("doc_id").eqNullSafe(F.get(F.array(*[F.lit(top.get(p)).cast("long") for p in places]), at))
+    lend = F.when(first, F.get(F.array(*[F.lit(before.get(p)).cast("int") for p in places]), at))
     own = F.struct(F.col("_range").alias("range"), F.lit(False).alias("lent"))
     copies = F.when(lend.isNull(), F.array(own)).otherwise(F.array(own, F.struct(lend.alias("range"), F.lit(True).alias("lent"))))
     rows = docs.withColumn("_at", F.explode(copies))
