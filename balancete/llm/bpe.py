@@ -57,10 +57,13 @@ class Transducer:
             self.ranks.setdefault(pair, rank)
             coded.setdefault(left + right, "".join(pair))
             self.made.setdefault("".join(pair), (rank, *pair))
+        self.longest: dict[str, int] = {}
+        for code in self.made:
+            self.longest[code[:2]] = max(len(code), self.longest.get(code[:2], 1))
         self.ids = {code: vocabulary[token] for token, code in coded.items() if token in vocabulary}
         self.endings = {code[i:] for code in self.ids for i in range(len(code))}
         self.lookahead = max(map(len, self.ids))
-        self.fits = lru_cache(1 << 16)(self._fits)
+        self.fits = lru_cache(1 << 18)(self._fits)
 
     def _fits(self, left: str, right: str) -> bool:
         """Whether the two tokens side by side encode to themselves.
@@ -83,6 +86,9 @@ class Transducer:
 
     def encode(self, word: str) -> Iterator[int]:
         """Token ids of one word, given as symbols of which the last is marked as such."""
+        if len(word) <= 2 * self.lookahead:
+            yield from map(self.ids.__getitem__, self._short(word))
+            return
         ids, endings, fits = self.ids, self.endings, self.fits
         last, done, check = [""], 0, 2 * self.lookahead
         for end in range(1, len(word) + 1):
@@ -103,6 +109,30 @@ class Transducer:
                 check = max(2 * self.lookahead, 2 * (end - done))
         yield from self._trace(last, len(word), done)
 
+    def _short(self, word: str) -> list[str]:
+        """Tokens of a word that fits into the window: the longest next token first, backing up from dead ends.
+
+        Neighbours that all fit are the one encoding of what they cover, so a place that failed once fails for good.
+        """
+        ids, fits, longest, size = self.ids, self.fits, self.longest, len(word)
+        out: list[str] = []
+        dead: set[int] = set()
+        at, end = 0, longest.get(word[:2], 1)
+        while at < size:
+            while end > at:
+                token = word[at:end]
+                if token in ids and end not in dead and (not out or fits(out[-1], token)):
+                    break
+                end -= 1
+            if end > at:
+                out.append(token)
+                at, end = end, end + longest.get(word[end: end + 2], 1)
+            else:
+                dead.add(at)
+                end = at - 1
+                at -= len(out.pop())
+        return out
+
     def _meeting(self, last: list[str], end: int, done: int) -> int:
         """The latest place that the chains from all possible starts of the next token run through."""
         live = {i for i in range(max(done, end - self.lookahead + 1), end + 1) if i == done or last[i - done]}
@@ -120,8 +150,11 @@ class Transducer:
         return out[::-1]
 
 
-class WordTokenizer:
-    """Encoder and decoder of a lower-casing byte-level tokeniser file with word ends, such as ``word_bpe_49k.json``."""
+class WordTokenizer(dict):
+    """Encoder and decoder of a lower-casing byte-level tokeniser file with word ends, such as ``word_bpe_49k.json``.
+
+    As a dictionary it holds the token ids of the words seen lately.
+    """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
@@ -135,7 +168,6 @@ class WordTokenizer:
         steps = spec["pre_tokenizer"]["pretokenizers"]
         self._pieces = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split"))
         self._symbols = byte_characters()
-        self._known: dict[str, tuple[int, ...]] = {}
         names = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
         self._names = [f" {names.get(i, '')}".encode() for i in range(max(names) + 1)]
         codes = {c: b for b, c in self._symbols.items()}
@@ -144,33 +176,28 @@ class WordTokenizer:
             codes[c] for c in names.get(i, "").removesuffix(self.suffix)) + b" " * names.get(i, "").endswith(self.suffix)
             for i in range(max(names) + 1)]
 
-    def _word(self, run: str) -> tuple[int, ...]:
-        """Ids of one run without white space."""
-        out: list[int] = []
-        for part in self._special.split(run):
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        """Ids of one piece; those of short pieces are kept, since words repeat."""
+        raw = piece.encode("utf-8")
+        symbols = raw.decode("latin-1").translate(self._symbols)
+        ids = tuple(self.transducer.encode(symbols[:-1] + chr(_LAST + ord(symbols[-1]))))
+        if len(piece) <= _LONGEST_CACHED:
+            if len(self) >= _CACHED_WORDS:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """Token ids of a text; null counts as empty."""
+        found = []
+        for part in self._special.split(text or ""):
             if part in self.special:
-                out.append(self.special[part])
+                found.append((self.special[part],))
                 continue
             # Lower-casing goes character by character, so a capital sigma never takes its word-final form.
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for piece in self._pieces.findall(part):
-                raw = piece.encode("utf-8")
-                symbols = raw.decode("latin-1").translate(self._symbols)
-                out += self.transducer.encode(symbols[:-1] + chr(_LAST + ord(symbols[-1])))
-        return tuple(out)
-
-    def _cached(self, run: str) -> tuple[int, ...]:
-        ids = self._known.get(run)
-        if ids is None:
-            ids = self._word(run)
-            if len(run) <= _LONGEST_CACHED:
-                if len(self._known) >= _CACHED_WORDS:
-                    self._known.clear()
-                self._known[run] = ids
-        return ids
-
-    def encode(self, text: str | None) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self._cached, _RUNS.findall(text or ""))), np.int32)
+            found.append(chain.from_iterable(map(self.__getitem__, self._pieces.findall(part))))
+        return np.fromiter(chain.from_iterable(found), np.int32)
 
     def decode(self, ids: np.ndarray, names: bool = False, block: int = 1 << 16) -> str:
         """Text of the ids, or with ``names`` the tokens' names joined by spaces.
