@@ -17,8 +17,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Runs between white space as Unicode defines it.
-_RUNS = re.compile(r"[^\t-\r \x85\xa0  -     　]+")
+from balancete.llm.text import bound_batches
+
 _LONGEST_CACHED = 64
 _CACHED_WORDS = 200_000
 #: Code points from here on stand for a word's last byte.
@@ -57,10 +57,12 @@ class Transducer:
             self.ranks.setdefault(pair, rank)
             coded.setdefault(left + right, "".join(pair))
             self.made.setdefault("".join(pair), (rank, *pair))
-        self.longest: dict[str, int] = {}
-        for code in self.made:
-            self.longest[code[:2]] = max(len(code), self.longest.get(code[:2], 1))
         self.ids = {code: vocabulary[token] for token, code in coded.items() if token in vocabulary}
+        # For every beginning of a token, the length of the longest token that it starts with.
+        self.covers = {"": 0}
+        for code in self.ids:
+            for i in range(1, len(code) + 1):
+                self.covers[code[:i]] = i if code[:i] in self.ids else self.covers[code[:i - 1]]
         self.endings = {code[i:] for code in self.ids for i in range(len(code))}
         self.lookahead = max(map(len, self.ids))
         self.fits = lru_cache(1 << 18)(self._fits)
@@ -114,23 +116,28 @@ class Transducer:
 
         Neighbours that all fit are the one encoding of what they cover, so a place that failed once fails for good.
         """
-        ids, fits, longest, size = self.ids, self.fits, self.longest, len(word)
+        covers, fits, size = self.covers, self.fits, len(word)
         out: list[str] = []
         dead: set[int] = set()
-        at, end = 0, longest.get(word[:2], 1)
+        at, end, forward = 0, 0, True
         while at < size:
+            if forward:
+                while end < size and word[at:end + 1] in covers:
+                    end += 1
             while end > at:
+                end = at + covers[word[at:end]]
                 token = word[at:end]
-                if token in ids and end not in dead and (not out or fits(out[-1], token)):
+                if end not in dead and (not out or fits(out[-1], token)):
                     break
                 end -= 1
             if end > at:
                 out.append(token)
-                at, end = end, end + longest.get(word[end: end + 2], 1)
+                at, forward = end, True
             else:
                 dead.add(at)
                 end = at - 1
                 at -= len(out.pop())
+                forward = False
         return out
 
     def _meeting(self, last: list[str], end: int, done: int) -> int:
@@ -254,6 +261,7 @@ def tokenized_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFr
 
 def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens and digests of its token ids and of the decoded tokens."""
+    bound_batches(spark)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", token_ids("text").alias("ids"))
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

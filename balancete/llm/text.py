@@ -69,8 +69,9 @@ def text_bytes(text: str | None) -> bytes:
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Let Python tasks take 1,000 texts at a time, so that long ones don't add up in a worker's memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    """Let Python tasks take 500 texts or 8 MiB at a time, so that long ones don't add up in a worker's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
 
 
 def bucket_bits(rows: int) -> int:
