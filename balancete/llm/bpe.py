@@ -7,9 +7,9 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from balancete.llm.text import bound_batches
 
 _LONGEST_CACHED = 64
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 300_000
 #: Code points from here on stand for a word's last byte.
 _LAST = 0x10000
 
@@ -183,11 +183,11 @@ class WordTokenizer(dict):
             codes[c] for c in names.get(i, "").removesuffix(self.suffix)) + b" " * names.get(i, "").endswith(self.suffix)
             for i in range(max(names) + 1)]
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        """Ids of one piece; those of short pieces are kept, since words repeat."""
+    def __missing__(self, piece: str) -> bytes:
+        """Ids of one piece as 32-bit numbers; those of short pieces are kept, since words repeat."""
         raw = piece.encode("utf-8")
         symbols = raw.decode("latin-1").translate(self._symbols)
-        ids = tuple(self.transducer.encode(symbols[:-1] + chr(_LAST + ord(symbols[-1]))))
+        ids = array("i", self.transducer.encode(symbols[:-1] + chr(_LAST + ord(symbols[-1])))).tobytes()
         if len(piece) <= _LONGEST_CACHED:
             if len(self) >= _CACHED_WORDS:
                 self.clear()
@@ -199,12 +199,12 @@ class WordTokenizer(dict):
         found = []
         for part in self._special.split(text or ""):
             if part in self.special:
-                found.append((self.special[part],))
+                found.append(array("i", [self.special[part]]).tobytes())
                 continue
             # Lower-casing goes character by character, so a capital sigma never takes its word-final form.
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            found.append(chain.from_iterable(map(self.__getitem__, self._pieces.findall(part))))
-        return np.fromiter(chain.from_iterable(found), np.int32)
+            found.append(b"".join(map(self.__getitem__, self._pieces.findall(part))))
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: np.ndarray, names: bool = False, block: int = 1 << 16) -> str:
         """Text of the ids, or with ``names`` the tokens' names joined by spaces.
