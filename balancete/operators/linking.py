@@ -10,9 +10,10 @@ other side only.
 ``best_matches(..., exact=True)`` returns the true best candidate: a pair that
 shares no key scores at most ``UNBLOCKED_SCORE_BOUND``, so only names whose
 blocked best is at or below that bound are re-scored, against candidates
-whose length still allows a score at least as high. ``exact=False`` drops
-very frequent keys, which bounds the number of pairs; a pair sharing only
-such keys may then be missed, while weak names are still re-scored.
+whose length still allows a score at least as high. ``exact=False`` leaves
+that second step out: every pair that shares a key is scored, so no match of
+more than ``UNBLOCKED_SCORE_BOUND`` is lost, and a name that shares no key with
+its best candidate gets a weaker one or none.
 """
 
 from __future__ import annotations
@@ -66,7 +67,7 @@ def _score_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def best_matches(names: DataFrame, candidates: DataFrame, name_col: str, cand_col: str,
-                 exact: bool = True, max_key_share: float = 0.2, min_key_cap: int = 20) -> DataFrame:
+                 exact: bool = True) -> DataFrame:
     """Best candidate and score for every name with a non-empty normalised form.
 
     Returns columns ``name_col``, ``cand_col`` and ``match_score``.
@@ -75,42 +76,40 @@ def best_matches(names: DataFrame, candidates: DataFrame, name_col: str, cand_co
     c = _normalised(candidates, cand_col, "cand")
     n_keys = n.select("name", "name_norm", F.explode(_keys(F.col("name_norm"), "name")).alias("key"))
     c_keys = c.select("cand", "cand_norm", F.explode(_keys(F.col("cand_norm"), "cand")).alias("key"))
-    if not exact:
-        total = c.agg(F.count(F.lit(1))).scalar()
-        freq = c_keys.groupBy("key").agg(F.count(F.lit(1)).alias("df"))
-        frequent = freq.filter(F.col("df") > F.greatest(F.lit(min_key_cap), total * F.lit(max_key_share)))
-        c_keys = c_keys.join(frequent.select("key"), "key", "left_anti")
     pairs = n_keys.join(c_keys, "key", "inner").select("name", "name_norm", "cand", "cand_norm").distinct()
     best = _pick_best(_score_pairs(pairs))
-    # Weak or missing matches are re-scored against every candidate whose
-    # length still allows a better score; in exact mode this makes the answer
-    # exact, in blocked mode it recovers unrelated names at the cost of those
-    # few names only.
-    best = _exact_rest(n, c, best)
+    if exact:
+        best = _exact_rest(n, c, best)
     return best.select(F.col("name").alias(name_col), F.col("cand").alias(cand_col),
                        F.col("score").alias("match_score"))
 
 
+def _lengths(norm: str) -> F.Column:
+    """Rows (kind, len) with the length of the name and that of its token string."""
+    return F.explode(F.create_map(F.lit("name"), F.length(norm), F.lit("tokens"), F.length(token_string(F.col(norm))))
+                     ).alias("kind", "len")
+
+
 def _exact_rest(n: DataFrame, c: DataFrame, blocked: DataFrame) -> DataFrame:
     """Re-score names whose blocked best does not exceed the bound for unblocked pairs.
 
-    A candidate can reach score s only if floor(100 * shorter / longer) >= s,
-    since the edit distance is at least the length difference and the other
-    components are zero for unblocked pairs. Each such name is joined on the
-    candidate lengths that pass this test.
+    A candidate can reach score s only if floor(100 * shorter / longer) >= s
+    for the lengths of the names or for those of their token strings, which
+    leave repeated words out: the edit distance is at least the length
+    difference and the other components are zero for unblocked pairs. Each such
+    name is joined on the candidate lengths of both kinds that pass this test.
     """
     rest = (n.join(blocked.select("name", "score"), "name", "left")
             .filter(F.col("score").isNull() | (F.col("score") <= F.lit(UNBLOCKED_SCORE_BOUND))))
-    floor_score = F.coalesce(F.col("score"), F.lit(0))
-    c_len = c.withColumn("cand_len", F.length("cand_norm"))
-    max_len = c_len.agg(F.max("cand_len")).scalar()
-    la = F.length("name_norm")
+    c_len = c.select("cand", "cand_norm", _lengths("cand_norm"))
+    max_len = c_len.agg(F.max("len")).scalar()
     lengths = rest.withColumn("_max_len", max_len).select(
-        "name", "name_norm", floor_score.alias("floor_score"),
-        F.explode(F.sequence(F.lit(1), F.greatest(F.col("_max_len"), F.lit(1)))).alias("cand_len"))
-    ratio_ok = F.floor(F.lit(100) * F.least(la, F.col("cand_len")) / F.greatest(la, F.col("cand_len")))
-    lengths = lengths.filter(ratio_ok >= F.col("floor_score")).drop("floor_score")
-    pairs = lengths.join(c_len, "cand_len", "inner").select("name", "name_norm", "cand", "cand_norm")
+        "name", "name_norm", "score", "_max_len", _lengths("name_norm")).select(
+        "name", "name_norm", "kind", F.coalesce("score", F.lit(0)).alias("floor_score"), F.col("len").alias("own"),
+        F.explode(F.sequence(F.lit(1), F.greatest(F.col("_max_len"), F.lit(1)))).alias("len"))
+    ratio = F.floor(F.lit(100) * F.least("own", "len") / F.greatest("own", "len"))
+    lengths = lengths.filter(ratio >= F.col("floor_score")).drop("floor_score", "own")
+    pairs = lengths.join(c_len, ["kind", "len"], "inner").select("name", "name_norm", "cand", "cand_norm").distinct()
     rescored = _pick_best(_score_pairs(pairs))
     both = blocked.unionByName(rescored).join(c.select("cand", "cand_norm"), "cand", "inner")
     best = F.min(F.struct((-F.col("score")).alias("neg"), F.col("cand_norm"), F.col("cand"))).alias("b")
