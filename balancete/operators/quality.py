@@ -179,7 +179,7 @@ def late_filings(lines: DataFrame, days: int = 180) -> DataFrame:
     """Filings (company, date, file, version) first received more than ``days`` after their date."""
     filings = lines.groupBy("CD_CVM", "DT_REFER", "source_file", "VERSAO").agg(
         F.min("received_at").alias("received"), F.count(F.lit(1)).alias("lines"))
-    seconds = F.unix_seconds(F.col("received")) - F.unix_date(F.col("DT_REFER")).cast("bigint") * 86400
+    seconds = F.unix_micros(F.col("received")) / F.lit(1_000_000) - F.unix_date(F.col("DT_REFER")).cast("bigint") * 86400
     return (filings.filter(seconds > F.lit(days * 86400))
             .select("CD_CVM", "DT_REFER", "source_file", "VERSAO", "received",
                     F.floor(seconds / F.lit(86400)).cast("int").alias("delay_days"), "lines"))
