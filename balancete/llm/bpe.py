@@ -253,16 +253,33 @@ def token_text(ids: str | Column, tokenizer: str | None = None, names: bool = Fa
     return decoded(ids)
 
 
+def round_trip(text: str | Column, tokenizer: str | None = None, names: bool = False) -> Column:
+    """Struct of ``ids``, as by ``token_ids``, and their ``decoded`` text, as by ``token_text``.
+
+    Both come from one call, so a task keeps one tokeniser in memory and the ids don't travel to Python again.
+    """
+    path = _path(tokenizer)
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        model = _tokenizer(path)
+        ids = [model.encode(t) for t in texts]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                             "decoded": pd.Series([model.decode(i, names) for i in ids], dtype=object)})
+
+    return both.asNondeterministic()(text)
+
+
 def tokenized_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """The documents with ``token_ids`` and ``decoded_text``, the lower-cased text that the ids stand for."""
-    return docs.withColumn("token_ids", token_ids("text", tokenizer)).withColumn(
-        "decoded_text", token_text("token_ids", tokenizer))
+    coded = docs.withColumn("token_ids", round_trip("text", tokenizer))
+    return coded.withColumns({"token_ids": F.col("token_ids.ids"), "decoded_text": F.col("token_ids.decoded")})
 
 
 def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens and digests of its token ids and of the decoded tokens."""
     bound_batches(spark)
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", token_ids("text").alias("ids"))
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                       F.sha2(token_text("ids", names=True), 256).alias("decoded_sha256"))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", round_trip("text", names=True).alias("t"))
+    return docs.select("doc_id", F.size("t.ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("t.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                       F.sha2("t.decoded", 256).alias("decoded_sha256"))
