@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from balancete.llm.graphs import components
-from balancete.llm.text import RangeHash, mix, text_bytes, word_bounds
+from balancete.llm.text import RangeHash, mix, stored, text_bytes, word_bounds
 from balancete.session import reliable_checkpoint
 
 #: MinHashes in each entry of a collection.
@@ -76,6 +76,7 @@ def _full_sets(met: DataFrame, nodes: DataFrame, docs: DataFrame, width: int) ->
         return pd.Series([shingle_set(t, width).view(np.int64) for t in texts], dtype=object)
 
     wanted = nodes.join(met, "node").select("node", F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
+    wanted = stored(wanted, "shingled-documents")
     texts = docs.select(F.col("doc_id").alias("_doc"), "text").join(
         wanted, F.col("_doc").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
     return reliable_checkpoint(texts.select("node", full_set("text").alias("runs")))
@@ -83,8 +84,9 @@ def _full_sets(met: DataFrame, nodes: DataFrame, docs: DataFrame, width: int) ->
 
 def _linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """The pairs (a, b) of nodes whose full shingle sets are alike enough."""
+    pairs = stored(pairs, "candidate-pairs")
     left = sets.select(F.col("node").alias("a"), F.col("runs").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("runs").alias("right"))
+    right = sets.join(pairs.select(F.col("b").alias("node")), "node", "left_semi").select(F.col("node").alias("b"), F.col("runs").alias("right"))
     both = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("left", "right")))
     union = F.size("left") + F.size("right") - F.col("shared")
     return reliable_checkpoint(both.filter(100 * F.col("shared") >= threshold * union).select("a", "b").distinct())
@@ -117,10 +119,10 @@ def _pairs_apart(met: DataFrame, nodes: DataFrame, roots: DataFrame, entries: in
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, node, component_id`` for each row of ``docs``.
+    """``doc_id, text_hash, n_shingles, root, component_id`` for each row of ``docs``.
 
     Documents are linked if their sets of ``width``-word shingles share ``threshold`` percent of their union, and a
-    component's id is the least ``doc_id`` that links lead to. Two small collections of MinHash entries are combined
+    component's id is the least ``doc_id`` that links lead to; ``root`` tells components apart even if ids repeat. Two small collections of MinHash entries are combined
     pair by pair into table keys, so n entries make n * n / 4 tables. Documents with equal sets count as one node.
     Within each table key, nodes are first compared with the least one only. After that, only pairs that are still in
     different components are compared, so a large group of copies never expands into all its pairs. Every link is
@@ -148,22 +150,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
 
     named = nodes.select("node", "least_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named = named.join(least, "root").select("node", "component_id")
+    named = named.join(least, "root").select("node", "root", "component_id")
     return rows.join(named, "node", "left").select(
-        "doc_id", "text_hash", F.col("size").alias("n_shingles"), "node",
-        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+        "doc_id", "text_hash", F.col("size").alias("n_shingles"), "root",
+        F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
     """One document of each component, the one with the least ``doc_id``; rows without words all stay.
 
-    Repeated rows of the document that stays are dropped too.
+    Repeated rows of the document that stays are dropped too. Rows without a ``doc_id`` stay only where no row of
+    their component has one.
     """
-    found = near_duplicates(docs, width, threshold).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("node").alias("_node")).distinct()
-    kept = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
-    worded = kept.filter(F.col("_node").isNotNull()).dropDuplicates(["_id"])
-    return worded.unionByName(kept.filter(F.col("_node").isNull())).select(*docs.columns)
+    found = near_duplicates(docs, width, threshold)
+    worded = found.filter(F.col("root").isNotNull()).groupBy("root", "doc_id", "text_hash").agg(F.count("*").alias("rows"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "rows")).alias("first")
+    worded = worded.groupBy("root").agg(first).select("first.doc_id", "first.text_hash", "first.rows")
+    wordless = found.filter(F.col("root").isNull()).select("doc_id", "text_hash", F.lit(1).cast("long")).distinct()
+    stay = stored(worded.union(wordless).toDF("_id", "_hash", "_rows"), "kept-documents")
+    kept = docs.join(stay, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
+    # Only documents with repeated rows need a shuffle of their texts.
+    repeated = kept.filter("_rows > 1").dropDuplicates(["_id", "_hash"])
+    return kept.filter("_rows = 1").unionByName(repeated).select(*docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from balancete.session import scratch_path
+
 #: A word is a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return.
 #: ``bytes.split()`` and ``bytes.lower()`` follow the same rule and touch only ASCII.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -74,6 +76,17 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
 
 
+def stored(table: DataFrame, purpose: str) -> DataFrame:
+    """The table, written to the shared checkpoint folder and read again.
+
+    Spark knows the size of a written table when it plans, so it can broadcast a small one instead of shuffling what
+    it is joined with.
+    """
+    path = scratch_path(table.sparkSession, purpose)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def bucket_bits(rows: int) -> int:
     """Bits of a hash that deal ``rows`` into buckets, so that buckets and rows in each are near the square root."""
     return max(1, round(math.log2(max(rows, 1)) / 2))

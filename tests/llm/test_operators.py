@@ -229,3 +229,13 @@ def test_pipeline_over_odd_rows(spark, folder):
     assert found.columns[-2:] == ["token_ids", "decoded_text"]
     assert {r["doc_id"] for r in found.collect()} <= {1, 4, 5, 11, 12, None}
     assert all(name and callable(stage) for name, stage in corpus_pipeline.STAGES)
+
+
+def test_near_duplicates_keep_different_documents_that_share_an_id(spark):
+    from balancete.llm.near_duplicates import without_near_duplicates
+
+    one, two, three = (" ".join(f"{word}{i}" for i in range(40)) for word in ("alfa", "beta", "gama"))
+    rows = [(None, one), (None, two), (7, three), (7, one + " more"), (7, three), (8, three), (9, None), (9, None), (9, " ")]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(
+        [(None, two), (7, three), (7, one + " more"), (9, None), (9, None), (9, " ")], key=repr)
