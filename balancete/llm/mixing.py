@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from balancete.llm.text import WORD, bucket_bits, running_total
+from balancete.llm.text import WORD, bucket_bits, running_total, stored
 from balancete.session import reliable_checkpoint
 
 #: No document is taken more often than this.
@@ -95,6 +95,16 @@ def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: each document as often as it is taken, with the columns of ``docs``."""
-    mixed = mix_sources(docs.withColumn("_size", word_count()), size="_size")
-    return mixed.select(F.explode(F.array_repeat(F.lit(1), F.col("copies"))), *[F.col(c) for c in docs.columns]).drop("col")
+    """The mix itself: each document as often as it is taken, with the columns of ``docs``.
+
+    The mix is worked out on rows without texts. Rows that are alike in every column count as one document that is
+    taken as often as all of them together.
+    """
+    row = F.xxhash64(*docs.columns)
+    sizes = reliable_checkpoint(docs.select("doc_id", "source", word_count().alias("size"), row.alias("row")))
+    taken = mix_sources(sizes).groupBy(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).agg(
+        F.sum("copies").cast("int").alias("_copies"), F.count("*").alias("_rows"))
+    taken = stored(taken.filter("_copies > 0"), "taken-documents")
+    found = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & (row == F.col("_row")))
+    found = found.filter("_rows = 1").unionByName(found.filter("_rows > 1").dropDuplicates(["_id", "_row"]))
+    return found.select(F.explode(F.array_repeat(F.lit(1), F.col("_copies"))), *[F.col(c) for c in docs.columns]).drop("col")

@@ -239,3 +239,18 @@ def test_near_duplicates_keep_different_documents_that_share_an_id(spark):
     kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted(
         [(None, two), (7, three), (7, one + " more"), (9, None), (9, None), (9, " ")], key=repr)
+
+
+def test_mixed_documents_take_what_the_mix_says(spark):
+    from balancete.llm.mixing import mix_sources, mixed_documents, word_count
+
+    rows = [(k // 2 if k < 8 else k, f"word{k // 2} " * (5 + k // 2), "ab"[k // 2 % 2]) for k in range(40)]
+    rows += [(None, "no id here", None), (None, "another text without id", None), (99, None, "a"), (98, "", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sizes = docs.withColumn("size", word_count())
+    want = {(r.doc_id, r.text): r.n for r in mix_sources(sizes).groupBy("doc_id", "text").agg({"copies": "sum"})
+            .withColumnRenamed("sum(copies)", "n").filter("n > 0").collect()}
+    mixed = mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert {(r.doc_id, r.text): r["count"] for r in mixed.groupBy("doc_id", "text").count().collect()} == want
+    assert mixed_documents(docs.limit(0)).count() == 0
