@@ -150,6 +150,9 @@ def write_linked_table(linked: DataFrame, path: str) -> None:
 
 
 def read_linked_table(spark, path: str, schema) -> DataFrame:
-    """Read a linked table written by ``write_linked_table`` with its declared schema."""
-    return (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").option("escape", '"')
+    """Read a linked table written by ``write_linked_table`` with its declared schema.
+
+    A field without any text is null and a quoted empty one is empty text; by default Spark reads both as null.
+    """
+    return (spark.read.schema(schema).option("nullValue", "\0").option("header", True).option("encoding", "UTF-8").option("escape", '"')
             .option("multiLine", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -320,16 +320,9 @@ def account_forecast(lines: DataFrame, length: int = 4, horizon_months: int = 12
     )
 
 
-# Widest pivot produced; wider layouts should use the long or map forms.
-MAX_PIVOT_COLUMNS = 2000
-
-
 def _pivot_values(df: DataFrame, col: str) -> list:
-    """Sorted distinct values of a pivot column: a chart of accounts or a list of dates, never data volume."""
-    values = [r[0] for r in df.select(col).distinct().limit(MAX_PIVOT_COLUMNS + 1).collect()]
-    if len(values) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"more than {MAX_PIVOT_COLUMNS} distinct {col} values; use the long form instead")
-    return sorted(v for v in values if v is not None)
+    """Sorted distinct values of a pivot column, which become the columns of the wide table."""
+    return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
 
 
 def wide_panel(lines: DataFrame, length: int = 4) -> DataFrame:

@@ -48,3 +48,13 @@ def test_ratio_panel_matches_the_panel_cells(spark, sf_small):
             assert (got is None and want is None) or math.isclose(got, want, rel_tol=1e-12), (name, got, want)
     current = {(r.DT_REFER, r.CD_CVM): r.current_ratio for r in statements.current_ratio(spark, sf_small).collect()}
     assert all(current[(r.DT_REFER, r.CD_CVM)] == r.current_ratio for r in rows)
+
+
+def test_linked_csv_keeps_empty_text_nulls_and_line_ends(spark, tmp_path):
+    from balancete.operators.linking import read_linked_table, write_linked_table
+
+    rows = [("", 1), (None, None), ("two\nlines", 2), ('a "quoted", name', 3), (" padded ", 4)]
+    table = spark.createDataFrame(rows, "trading_name string, CD_CVM long")
+    write_linked_table(table, str(tmp_path / "linked"))
+    back = read_linked_table(spark, str(tmp_path / "linked"), table.schema)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
