@@ -72,6 +72,9 @@ class PageElements(HTMLParser):
             idx = next((i for i in range(len(self._open) - 1, -1, -1) if self._open[i].tag in tags), None)
             if idx is None:
                 return
+            # A cell takes the anchors and headings left open inside it along.
+            if self._open[idx].tag in _CELL_TAGS and idx + 1 < len(self._open):
+                idx = len(self._open) - 1
             cap = self._open.pop(idx)
             text = "".join(cap.parts)
             if cap.tag == "td":
@@ -136,9 +139,8 @@ class PageElements(HTMLParser):
             self._open.append(_Capture("a", len(self.a) - 1))
 
     def handle_startendtag(self, tag, attrs):
-        if tag in ("td", "th", "a", "h3", "table", "tr"):
-            self.handle_starttag(tag, attrs)
-            self.handle_endtag(tag)
+        """HTML ignores the slash of ``<td/>``: the element stays open."""
+        self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
         if tag == "table":

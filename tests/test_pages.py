@@ -79,6 +79,12 @@ def test_unclosed_cells_and_anchors_close_like_html5():
     assert el["a_texts"] == ["first", "second"] and el["a_hrefs"] == ["x", "y"]
 
 
+def test_cells_ignore_a_closing_slash_and_close_their_anchors():
+    el = page_elements("<table><tr><td/>Name<td><a href='x'>link<td>next</table>after")
+    assert el["td_texts"] == ["Name", "link", "next"]
+    assert el["a_texts"] == ["link"]
+
+
 def test_extraction_survives_messy_markup(spark, odd_dir, sf_small):
     for data_dir in (odd_dir, sf_small):
         pages_df = spark.read.parquet(f"{data_dir}/pages.parquet")
