@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 from functools import lru_cache
 from itertools import chain
 
@@ -14,31 +15,46 @@ from pyspark.sql import functions as F
 
 from balancete.llm.text import text_bytes
 
-#: Accepted ranges by script: least and most characters per token, largest share of byte-fallback tokens, and least
-#: entropy of the text's tokens in bits. Scripts outside Latin have fewer pieces of their own in the vocabulary.
+#: Accepted ranges by script: least and most characters per token, largest share of byte-fallback tokens, least
+#: entropy of the text's tokens in bits, and largest share of sign tokens. Scripts outside Latin have fewer pieces of
+#: their own in the vocabulary.
+#: Entropy and signs of Latin texts were fitted on 1,832 labelled documents in German, English, French and Spanish: each
+#: limit lies between the clean texts (entropy from 4.93, signs up to 0.028) and the junk (entropy from 4.09, signs from
+#: 0.051 where there are any). The clean ones have 1.30 characters per token or more. No text in another script was
+#: labelled, so only the limit on signs, which are the same in all scripts, is taken over there.
 BANDS = {
-    "latin": (1.2, 6.5, 0.10, 3.0),
-    "other": (0.3, 6.5, 0.80, 3.0),
+    "latin": (1.2, 6.5, 0.10, 4.5, 0.04),
+    "other": (0.3, 6.5, 0.80, 3.0, 0.04),
 }
 #: Texts below this many tokens say too little about their distribution to be judged by entropy.
 MIN_ENTROPY_TOKENS = 64
 REPORT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, script string, "
-          "chars_per_token double, byte_share double, token_entropy double, n_tokens long")
+          "chars_per_token double, byte_share double, token_entropy double, n_tokens long, sign_share double")
 _SYMBOLS = "#*$%&|<>"
+#: Signs that belong to sentences; tokens with one of them don't count as sign tokens.
+_SENTENCE_MARKS = frozenset(".,;:!?'\"()-–—…“”‘’«»¿¡、。，．！？：；・।॥؟،؛「」『』（）")
 _SPACE = " \t\n\v\f\r"
 _CACHED_WORDS = 100_000
 
 
 @lru_cache(maxsize=2)
-def _pieces(path: str) -> tuple[sentencepiece.SentencePieceProcessor, np.ndarray, dict[bytes, list[int]]]:
-    """The tokeniser, which of its pieces stand for single bytes, and the pieces of words seen so far."""
+def _pieces(path: str) -> tuple[sentencepiece.SentencePieceProcessor, np.ndarray, np.ndarray, dict[bytes, list[int]]]:
+    """The tokeniser, which of its pieces stand for single bytes, which are signs, and the pieces of words seen so far."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    return model, np.array([model.is_byte(i) for i in range(model.get_piece_size())]), {}
+    ids = range(model.get_piece_size())
+    return (model, np.array([model.is_byte(i) for i in ids]),
+            np.array([not (model.is_byte(i) or model.is_control(i)) and _is_sign(model.id_to_piece(i)) for i in ids]), {})
+
+
+def _is_sign(piece: str) -> bool:
+    """Whether the piece is made of punctuation and symbols alone, none of them a mark that sentences need."""
+    signs = piece.replace("▁", "")
+    return bool(signs) and _SENTENCE_MARKS.isdisjoint(signs) and all(unicodedata.category(c)[0] in "PS" for c in signs)
 
 
 def _word_pieces(words: list[bytes], path: str) -> np.ndarray:
     """Piece ids of all words in order; each word is tokenised by itself."""
-    model, _, known = _pieces(path)
+    model, _, _, known = _pieces(path)
     if missing := [w for w in set(words) if w not in known]:
         if len(known) > _CACHED_WORDS:
             known.clear()
@@ -84,12 +100,13 @@ def measure(text: str | None, path: str) -> tuple:
     word_chars = len(text) - sum(map(text.count, _SPACE))
     counts = (len(words), word_chars, sum(map(text.count, _SYMBOLS)), _duplicate_lines(text), repeated_window_words(words))
     if not words:
-        return (*counts, "latin", None, None, None, 0)
+        return (*counts, "latin", None, None, None, 0, None)
     ids = _word_pieces(words, path)
+    _, is_byte, is_sign, _ = _pieces(path)
     share = np.unique(ids, return_counts=True)[1] / len(ids)
     ascii_or_latin = len(raw) - word_chars < 0.6 * len(text) + sum(map(text.count, _SPACE))
-    return (*counts, "latin" if ascii_or_latin else "other", word_chars / len(ids), float(_pieces(path)[1][ids].mean()),
-            float(-(share * np.log2(share)).sum()), len(ids))
+    return (*counts, "latin" if ascii_or_latin else "other", word_chars / len(ids), float(is_byte[ids].mean()),
+            float(-(share * np.log2(share)).sum()), len(ids), float(is_sign[ids].mean()))
 
 
 def quality_figures(text: str | Column, model: str | None = None) -> Column:
@@ -112,12 +129,12 @@ def base_failed(figures: Column) -> Column:
     return (figures["n_words"] < 10) | (100 * figures["n_repeat_words"] > 20 * figures["n_words"])
 
 
-def within_bands(figures: Column, bands: dict[str, tuple[float, float, float, float]] | None = None) -> Column:
+def within_bands(figures: Column, bands: dict[str, tuple[float, float, float, float, float]] | None = None) -> Column:
     """Whether the tokeniser's figures lie in the accepted ranges of the text's script."""
     kept = F.lit(False)
-    for script, (low, high, most_bytes, least_entropy) in (bands or BANDS).items():
+    for script, (low, high, most_bytes, least_entropy, most_signs) in (bands or BANDS).items():
         kept = kept | ((figures["script"] == script) & figures["chars_per_token"].between(low, high)
-                       & (figures["byte_share"] <= most_bytes)
+                       & (figures["byte_share"] <= most_bytes) & (figures["sign_share"] <= most_signs)
                        & ((figures["n_tokens"] < MIN_ENTROPY_TOKENS) | (figures["token_entropy"] >= least_entropy)))
     return F.coalesce(kept, F.lit(False))
 
@@ -135,4 +152,4 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select(
         "doc_id", "f.n_words", "f.word_chars", "f.n_symbols", "f.n_dup_lines", "f.n_repeat_words",
         base_failed(f).alias("base_failed"), (~base_failed(f) & within_bands(f)).alias("kept"),
-        "f.chars_per_token", "f.byte_share", "f.token_entropy", "f.n_tokens", "f.script")
+        "f.chars_per_token", "f.byte_share", "f.token_entropy", "f.n_tokens", "f.script", "f.sign_share")

@@ -204,6 +204,24 @@ def test_quality_counts(spark, folder, texts):
     assert rows[4]["kept"] and not rows[6]["kept"] and rows[10]["base_failed"]
 
 
+def test_quality_tells_junk_from_clean_labelled_texts(spark, sf_small):
+    from balancete.llm.quality import quality_report
+
+    judged = quality_report(spark, sf_small).join(spark.read.parquet(f"{sf_small}/labels.parquet"), "doc_id").filter("not base_failed")
+    kept = {(r["quality"], r["kept"]): r["count"] for r in judged.groupBy("quality", "kept").count().collect()}
+    assert kept[0, False] > 20 and kept[1, True] > 300 and set(kept) == {(0, False), (1, True)}
+
+
+def test_quality_rejects_signs_but_not_sentence_marks(spark):
+    from balancete.llm.quality import good_documents
+
+    # Made-up texts; the second and third are littered with signs on purpose.
+    clean = ("\"Well,\" said the miller (an old man), \"it rains again; the river will rise!\" Nobody answered: they had "
+             "heard it before - every spring, in fact. The boats were tied up at 7:30, and the lamps were lit.")
+    rows = [(1, clean), (2, " | ".join(clean.split())), (3, "*** ".join(clean.split())), (4, clean + " It cost $5 & took 10%.")]
+    assert {r["doc_id"] for r in good_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {1, 4}
+
+
 def test_likelihoods(spark, folder, texts):
     from balancete.llm.likelihood import Lattice, likelihood_report
 
