@@ -23,14 +23,20 @@ END = b""
 GROUP_BYTES = 16 << 20
 #: Distinct words that a counting task holds before it passes them on.
 _HELD_WORDS = 400_000
+#: Training tokens that the rank prior weighs as much as.
+PRIOR_TOKENS = 10_000
+#: Expected counts are summed in whole parts of a token, so that their order doesn't matter.
+_TOKEN = 1 << 20
+_BYTES = [f"<0x{b:02X}>" for b in range(256)]
 _LOG10 = math.log(10)
 
 
 class Lattice:
     """Marginal probability of a word over all its segmentations into pieces of an existing vocabulary.
 
-    The scores of the vocabulary rank its pieces; rank r has a probability in proportion to 1 / (r + 3), the usual
-    shape of token frequencies. A character without a piece is spelled in bytes, each as rare as the rarest piece.
+    Before it has learned, the scores of the vocabulary rank its pieces; rank r has a probability in proportion to
+    1 / (r + 3), the usual shape of token frequencies. A character without a piece is spelled in bytes; these and the
+    end start as rare as the rarest piece.
     """
 
     def __init__(self, path: str):
@@ -40,24 +46,67 @@ class Lattice:
                   if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i)) and -model.get_score(i) < size}
         rarest = max(ranked.values()) + 3
         total = sum(1 / (r + 3) for r in ranked.values()) + 257 / rarest
-        self.pieces = {p: -math.log((r + 3) * total) for p, r in ranked.items()}
-        self.byte = self.end = -math.log(rarest * total)
-        self.longest = max(map(len, self.pieces))
+        self._set({p: -math.log((r + 3) * total) for p, r in ranked.items()},
+                  dict.fromkeys([*_BYTES, ""], -math.log(rarest * total)))
+
+    def _set(self, pieces: dict[str, float], others: dict[str, float]) -> None:
+        self.pieces, self._others = pieces, others
+        self.bytes, self.end = [others[b] for b in _BYTES], others[""]
+        self.longest = max(map(len, pieces))
+
+    def learned(self, counts: dict[str, int]) -> Lattice:
+        """A lattice with the probabilities of ``expected_counts`` added up over a corpus, smoothed by those of this one."""
+        total = sum(counts.values()) / _TOKEN + PRIOR_TOKENS
+        new = object.__new__(Lattice)
+        new._set(*({p: math.log((counts.get(p, 0) / _TOKEN + PRIOR_TOKENS * math.exp(log)) / total) for p, log in old.items()}
+                   for old in (self.pieces, self._others)))
+        return new
+
+    def _spelled(self, character: str) -> float:
+        return sum(self.bytes[b] for b in character.encode("utf-8"))
+
+    def _forward(self, text: str) -> tuple[list[float], list[list[int]]]:
+        """Natural logarithm of the probability of every beginning of the text, and the lengths of the pieces at its end."""
+        pieces, longest, forward, lengths = self.pieces, self.longest, [0.0], [[]]
+        for end in range(1, len(text) + 1):
+            fit = [n for n in range(1, min(end, longest) + 1) if text[end - n:end] in pieces]
+            lengths.append(fit)
+            ways = [forward[end - n] + pieces[text[end - n:end]] for n in fit]
+            if text[end - 1] not in pieces:
+                ways.append(forward[-1] + self._spelled(text[end - 1]))
+            best = max(ways)
+            forward.append(best + math.log(sum(math.exp(w - best) for w in ways)) if len(ways) > 1 else best)
+        return forward, lengths
 
     def log_probability(self, word: bytes) -> float:
         """Natural logarithm of the word's probability by the forward recursion over end positions."""
+        return self.end if word == END else self._forward("▁" + word.decode("utf-8"))[0][-1]
+
+    def expected_counts(self, word: bytes, count: int, into: Counter) -> None:
+        """Add how often each piece is expected in ``count`` occurrences of the word, in parts of a token.
+
+        All occurrences start at the word's end and flow back to its start, dealt at each position among the pieces that
+        end there by their share of its probability. Bytes count under their names, the end under the empty string.
+        """
         if word == END:
-            return self.end
+            into[""] += count * _TOKEN
+            return
         text = "▁" + word.decode("utf-8")
-        get, longest, forward = self.pieces.get, self.longest, [0.0]
-        for end in range(1, len(text) + 1):
-            ways = [forward[start] + p for start in range(max(0, end - longest), end)
-                    if (p := get(text[start:end])) is not None]
-            if text[end - 1] not in self.pieces:
-                ways.append(forward[-1] + self.byte * len(text[end - 1].encode("utf-8")))
-            best = max(ways)
-            forward.append(best + math.log(sum(math.exp(w - best) for w in ways)) if len(ways) > 1 else best)
-        return forward[-1]
+        forward, lengths = self._forward(text)
+        flow = [0.0] * len(text) + [float(count * _TOKEN)]
+        for end in range(len(text), 0, -1):
+            if flow[end] < 0.5:
+                continue
+            for n in lengths[end]:
+                piece = text[end - n:end]
+                share = flow[end] * math.exp(forward[end - n] + self.pieces[piece] - forward[end])
+                flow[end - n] += share
+                into[piece] += round(share)
+            if (last := text[end - 1]) not in self.pieces:
+                share = flow[end] * math.exp(forward[end - 1] + self._spelled(last) - forward[end])
+                flow[end - 1] += share
+                for b in last.encode("utf-8"):
+                    into[_BYTES[b]] += round(share)
 
 
 @lru_cache(maxsize=2)
@@ -105,26 +154,37 @@ def score_documents(docs: DataFrame, training: Column, model: str | None = None)
 
     Tokens are the words in ASCII lower case and one end. ``base_score`` is the log10 probability under add-one
     smoothed frequencies of the rows where ``training`` holds. ``score`` is the log10 probability under a subword
-    lattice: the vocabulary's scores weight every segmentation of every word. Each distinct word is counted and scored
-    once in the whole corpus. Documents are dealt into groups by hash, and each group fetches only its own words, so
+    lattice, which weights every segmentation of every word by piece probabilities learned from the same rows: one step
+    of expectation maximisation from the vocabulary's ranks. Each distinct word is counted, learned from and scored once
+    in the whole corpus; only one number per piece of the vocabulary reaches the driver. Documents are dealt into groups by hash, and each group fetches only its own words, so
     no task or driver holds the whole table of words. A null text is an end alone; an empty table gives an empty
     result. ``model`` is a sentencepiece file, by default ``piece_bpe_32k.model`` in TOKENIZER_DIR.
     """
     path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
-    @F.pandas_udf("double")
-    def lattice(words: pd.Series) -> pd.Series:
-        return words.map(_lattice(path).log_probability).astype(float)
+    def count_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter = Counter()
+        for batch in batches:
+            for word, count in zip(batch["word"], batch["count"].tolist(), strict=True):
+                _lattice(path).expected_counts(word, count, found)
+        yield pd.DataFrame({"piece": list(found), "parts": list(found.values())}).astype({"piece": object, "parts": "int64"})
+
+    def score_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lattice = _lattice(path).learned(pieces)
+        for batch in batches:
+            yield batch.assign(lattice=batch["word"].map(lattice.log_probability).astype(float))
 
     groups = max(1, math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / GROUP_BYTES))
     docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"),
                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int").alias("part"))
     counted = docs.select("text", "training").mapInPandas(_count_words, "word binary, count long")
     counted = counted.groupBy("word").agg(F.sum("count").alias("count"))
-    counted = reliable_checkpoint(counted.withColumn("lattice", lattice("word")))
+    counted = reliable_checkpoint(counted)
+    parts = counted.filter("count > 0").mapInPandas(count_pieces, "piece string, parts long")
+    pieces = {r["piece"]: r["parts"] for r in parts.groupBy("piece").agg(F.sum("parts").alias("parts")).collect()}
     tokens, distinct = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.sum(F.expr("if(count > 0, 1, 0)"))).first()
     used = docs.groupBy("part").applyInPandas(_group_words, "part int, word binary")
-    heard = used.join(counted, "word")
+    heard = used.join(counted.mapInPandas(score_words, "word binary, count long, lattice double"), "word")
     scored = docs.groupBy("part").cogroup(heard.groupBy("part")).applyInPandas(
         _score_group, "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),

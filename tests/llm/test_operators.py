@@ -240,6 +240,36 @@ def test_likelihoods(spark, folder, texts):
     assert math.isclose(lattice.log_probability(b"stones"), math.log(every_way("▁stones")), rel_tol=1e-9)
 
 
+def test_expected_pieces_match_every_segmentation():
+    from balancete.llm.likelihood import Lattice
+
+    lattice = Lattice(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+    def ways(text):
+        return [[text[:k], *rest] for k in range(1, len(text) + 1) if text[:k] in lattice.pieces for rest in ways(text[k:])] if text else [[]]
+    weights = [(w, math.exp(sum(lattice.pieces[p] for p in w))) for w in ways("▁stones")]
+    want, found = collections.Counter(), collections.Counter()
+    for way, weight in weights:
+        for piece in way:
+            want[piece] += 3 * weight / sum(x for _, x in weights)
+    lattice.expected_counts(b"stones", 3, found)
+    assert all(abs(found[p] / 2**20 - want[p]) < 1e-5 for p in {*want, *found})
+    new = lattice.learned(found)
+    assert math.isclose(sum(map(math.exp, [*new.pieces.values(), *new.bytes, new.end])), 1, rel_tol=1e-9)
+
+
+def test_likelihood_learns_from_training_rows_only(spark):
+    from balancete.llm.likelihood import score_documents
+
+    def score(training_text, other_text):
+        rows = [(1, "quartz lantern", False), (2, training_text, True), (3, other_text, False)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean")
+        return {r["doc_id"]: r["score"] for r in score_documents(docs, docs["training"]).collect()}[1]
+    plain = score("river " * 5000, "river")
+    assert score("quartz lantern " * 2500, "river") > plain + 1
+    assert score("river " * 5000, "quartz lantern " * 2500) == plain
+
+
 def test_pipeline_over_odd_rows(spark, folder):
     import corpus_pipeline
 
