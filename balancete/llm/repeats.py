@@ -1,4 +1,4 @@
-"""Remove long repeated passages with a distributed, sampled suffix array."""
+"""Remove long repeated passages: suffixes meet by a hash sampled from their leading bytes and are compared by hash."""
 
 from __future__ import annotations
 
@@ -61,7 +61,7 @@ def _runs(length: int):
 
 def _repeated_in_bucket(length: int):
     def repeated(rows: pd.DataFrame) -> pd.DataFrame:
-        """Sort the suffixes of the bucket's passages by their leads; equal neighbours are repeated."""
+        """Sort the hashes of the leads of all suffixes in the bucket's passages; equal neighbours are repeated."""
         leads = [RangeHash(p).windows(length) for p in rows["passage"]]
         owner = np.repeat(np.arange(len(rows)), [len(x) for x in leads])
         order = np.argsort(codes := np.concatenate(leads), kind="stable")
@@ -96,7 +96,8 @@ def repeated_passages(docs: DataFrame, length: int = 400, task_passages: int = T
 
     Suffixes are dealt by splitters sampled from their leading bytes, so equal leads meet without moving every suffix.
     Runs of suffixes whose whole passage repeats are settled by counting. Only where one splitter stands in different
-    passages does one copy of each go to a task, which sorts the suffixes and compares neighbours.
+    passages does one copy of each go to a task, which sorts the hashes of the
+    suffixes' leads and compares neighbours.
     """
     texts = docs.select(F.xxhash64("doc_id", "text").alias("doc"), "text")
     runs = texts.mapInPandas(_runs(length), "doc long, lead long, whole long, first int, last int")
