@@ -161,5 +161,5 @@ def listing_entries(listing_pages: DataFrame) -> DataFrame:
         F.concat(F.col("url"), href).alias("link"),
         F.get(F.col("a_texts"), F.col("_start") + pos - 1).alias("name"),
         text.alias("modified_text"),
-        F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{LISTING_TIME_FORMAT} X")).alias("modified_at"),
+        F.try_to_timestamp(F.concat(nonempty_trimmed(text), F.lit(" Z")), F.lit(f"{LISTING_TIME_FORMAT} X")).alias("modified_at"),
     )

@@ -10,6 +10,8 @@ partial row per account and date out of each task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,12 +123,14 @@ def panel_cells(lines: DataFrame, length: int = 4) -> DataFrame:
 
     Current lines with short codes, restricted to the layout at their latest
     date (found after both filters), averaged per date, company and code.
+    Lines without a date or company form no cell.
     """
     kept = depth_filter(current_lines(lines), length).select("DT_REFER", "CD_CVM", "CD_CONTA", "VL_CONTA")
+    keys = ["DT_REFER", "CD_CVM"]
     codes = latest_layout_codes(kept)
     if codes is None:
-        return account_cells(restrict_to_codes(kept, latest_layout(kept)), ["DT_REFER", "CD_CVM"])
-    return account_cells(kept.filter(F.col("CD_CONTA").isin(codes)), ["DT_REFER", "CD_CVM"])
+        return account_cells(restrict_to_codes(kept, latest_layout(kept)).dropna(subset=keys), keys)
+    return account_cells(kept.filter(F.col("CD_CONTA").isin(codes)).dropna(subset=keys), keys)
 
 
 def cells_to_map(cells: DataFrame, keys: list[str]) -> DataFrame:
@@ -258,17 +262,65 @@ def statement_layout(lines: DataFrame, kind: str = "bpa") -> DataFrame:
 def tidy_statement(lines: DataFrame, kind: str = "bpa") -> tuple[DataFrame, DataFrame]:
     """Full-depth panel of one statement kind keyed by date, company name and code.
 
-    Returns the panel and the kind's layout (code and label pairs).
+    Returns the panel and the kind's layout (code and label pairs). Lines without one of the keys form no cell.
     """
     kept = current_lines(kind_lines(lines, kind)).select(
         "DT_REFER", "DENOM_CIA", "CD_CVM", "CD_CONTA", "DS_CONTA", "VL_CONTA")
     layout = latest_layout_pairs(kept)
-    named = kept.filter(F.col("DENOM_CIA").isNotNull())
+    named = kept.dropna(subset=["DT_REFER", "DENOM_CIA", "CD_CVM"])
     cells = account_cells(restrict_to_codes(named, layout.select("CD_CONTA").distinct()),
                           ["DT_REFER", "DENOM_CIA", "CD_CVM"])
     return cells_to_map(cells, ["DT_REFER", "DENOM_CIA", "CD_CVM"]), layout
 
 
+def company_statement_history(lines: DataFrame, cd_cvm: int, kind: str) -> DataFrame:
+    """One company's accounts of one statement kind, with labels as of its latest such statement.
+
+    ``by_date`` maps each statement date to the account's mean amount. Company and kind are pushed into the scan, so a
+    table sorted by company is read only where its lines lie.
+    """
+    kept = kind_lines(company_lines(lines, cd_cvm), kind).select("DT_REFER", "CD_CONTA", "DS_CONTA", "VL_CONTA")
+    by_date = F.array_sort(F.collect_list(F.struct(F.date_format("DT_REFER", "yyyy-MM-dd").alias("date"), "value")))
+    histories = (account_cells(kept.dropna(subset=["DT_REFER"]), ["DT_REFER"]).groupBy("CD_CONTA")
+                 .agg(F.map_from_entries(by_date).alias("by_date")))
+    return latest_layout_pairs(kept).join(histories, "CD_CONTA").select("CD_CONTA", "DS_CONTA", "by_date")
+
+
+def known_versions(lines: DataFrame, instants: list[dt.datetime]) -> DataFrame:
+    """The lines that counted at each of ``instants``, with the instant as ``as_of``.
+
+    At an instant the lines received before it are known, and of those of one company, date and file only the ones of the
+    greatest known version count. So a version counts from its own receipt until the first line of a greater version
+    arrives. These ends are found once per filing version; only superseded versions have one, a small table beside the
+    lines, which are then matched with all instants in a single pass. Without instants there are no rows.
+    """
+    filing = ["CD_CVM", "DT_REFER", "source_file"]
+    versions = lines.groupBy(*filing, "VERSAO").agg(F.min("received_at").alias("first_at"))
+    later = Window.partitionBy(*filing).orderBy(F.desc("VERSAO")).rowsBetween(Window.unboundedPreceding, -1)
+    superseded = versions.withColumn("until", F.min("first_at").over(later)).drop("first_at").filter("until is not null")
+    asked = F.array(*[F.lit(at) for at in sorted(set(instants))]).cast("array<timestamp>")
+    counts = F.filter(asked, lambda at: (F.col("received_at") < at) & (F.col("until").isNull() | (F.col("until") >= at)))
+    return (lines.join(superseded, [*filing, "VERSAO"], "left").withColumn("as_of", F.explode(counts))
+            .select("as_of", *lines.columns))
+
+
+def point_in_time_panel(lines: DataFrame, instants: list[dt.datetime], length: int = 4) -> DataFrame:
+    """The tidy panel as it was known at each of ``instants``, in the account layout of that time.
+
+    Each task averages its lines per instant, date, company and code before anything is shuffled. The layout is read off
+    those cells, empty ones included, since a code belongs to it whatever its amount.
+    """
+    kept = depth_filter(current_lines(known_versions(lines.select(
+        "CD_CVM", "DT_REFER", "source_file", "VERSAO", "received_at", "ORDEM_EXERC", "CD_CONTA", "VL_CONTA"), instants)), length)
+    keys = ["as_of", "DT_REFER", "CD_CVM"]
+    cells = reliable_checkpoint(kept.groupBy(*keys, "CD_CONTA").agg(mean_amount().alias("value")))
+    last = cells.groupBy("as_of", "CD_CONTA").agg(F.max("DT_REFER").alias("last"))
+    latest = Window.partitionBy("as_of")
+    layout = last.withColumn("latest", F.max("last").over(latest)).filter("last = latest").select("as_of", "CD_CONTA")
+    cells = cells.filter("value is not null").dropna(subset=keys).join(layout, ["as_of", "CD_CONTA"], "left_semi")
+    return cells_to_map(cells, keys)
+
+
 def company_latest_dates(cur: DataFrame) -> DataFrame:
     """Each company's greatest DT_REFER (partially aggregated before the shuffle)."""
     return cur.groupBy("CD_CVM").agg(F.max("DT_REFER").alias("DT_REFER"))

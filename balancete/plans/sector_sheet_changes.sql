@@ -23,7 +23,7 @@ WITH body AS (
     WINDOW w AS (PARTITION BY sheet_id ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ), kept AS (
     SELECT * FROM filled
-    WHERE coalesce(Sectors <> 'SECTORS', true) AND coalesce(Listing <> 'CODE', true)
+    WHERE coalesce(Sectors <> 'SECTORS', true) AND coalesce(Listing NOT IN ('CODE', 'LISTING'), true)
       AND coalesce(Segments <> Type, true)
 ), taxonomy AS (
     SELECT sheet_id, Listing, Sectors, Subsectors, Segments, Companies, Type FROM (

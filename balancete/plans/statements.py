@@ -6,10 +6,17 @@ defaults a user normally wants, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from balancete.operators import quality, statements
+from balancete.operators import archives, quality, statements
+from balancete.session import reliable_checkpoint
 from balancete.sources import tables
+from balancete.sources.archives import landed_files
+
+# The instants at which a panel is asked for by default: 1 July of each year, when the year's filings are in.
+MID_YEARS = [dt.datetime(year, 7, 1, tzinfo=dt.timezone.utc) for year in range(2011, 2021)]
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,3 +166,25 @@ def pivot_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratio_panel(spark: SparkSession, data_dir: str, length: int = 4) -> DataFrame:
     """Liquidity, leverage, return and margin ratios for every company and date."""
     return statements.ratio_panel(_lines(spark, data_dir), length)
+
+
+def company_statement_history(spark: SparkSession, data_dir: str, cd_cvm: int = 417, kind: str = "bpa") -> DataFrame:
+    """One company's accounts of one statement kind over all its statement dates."""
+    return statements.company_statement_history(_lines(spark, data_dir), cd_cvm, kind)
+
+
+def point_in_time_panel(spark: SparkSession, data_dir: str, as_of: list[dt.datetime] | None = None) -> DataFrame:
+    """The tidy panel as known at past instants, for tests that must not see later filings and corrections."""
+    return statements.point_in_time_panel(_lines(spark, data_dir), MID_YEARS if as_of is None else as_of)
+
+
+def folder_panel(spark: SparkSession, folder: str, pattern: str = "*.csv", length: int = 4) -> DataFrame:
+    """From a folder of loose statement files of all kinds to the tidy panel.
+
+    The files are parsed once: their short current lines go to the checkpoint folder, where both the layout and the cells
+    are read from.
+    """
+    lines, _ = archives.file_load(landed_files(spark, folder, pattern, recursive=False))
+    kept = statements.depth_filter(statements.current_lines(lines), length)
+    kept = reliable_checkpoint(kept.select("DT_REFER", "CD_CVM", "ORDEM_EXERC", "CD_CONTA", "VL_CONTA"))
+    return statements.tidy_panel(kept, length)

@@ -64,6 +64,12 @@ INGEST_LEDGER = T.StructType([
     T.StructField("ingested_at", T.TimestampType()),
 ])
 
+CATALOG_SNAPSHOTS = T.StructType([
+    T.StructField("seen_at", T.TimestampType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("modified_at", T.TimestampType()),
+])
+
 SECTOR_SHEETS = T.StructType([
     T.StructField("sheet_id", T.LongType()),
     T.StructField("row_no", T.LongType()),
@@ -83,6 +89,7 @@ SCHEMAS = {
     "profile_pages": STORED_PAGES,
     "listing_pages": STORED_PAGES,
     "ingest_ledger": INGEST_LEDGER,
+    "catalog_snapshots": CATALOG_SNAPSHOTS,
     "sector_sheets": SECTOR_SHEETS,
 }
 
@@ -128,5 +135,9 @@ def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ingest_ledger")
 
 
+def catalog_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "catalog_snapshots")
+
+
 def sector_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sector_sheets")
