@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.operators.pages import latest_per_key, listing_entries
@@ -157,3 +157,56 @@ def read_ledger(spark, root: str) -> DataFrame:
     if not done:
         raise FileNotFoundError(f"no complete ledger snapshot under {root}")
     return spark.read.parquet(max(done))
+
+
+def ledger_history(ledger: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every entry that the ledger ever held over a series of refresh runs, with the runs between which it held.
+
+    ``snapshots`` has the files listed at each run. A run loads a file that the ledger lacks (``added``), or whose entry is
+    not newer than its listed time or has no listed time (``refetched``), and sets its entry to the run's time. Rows are
+    ``url, ingested_at, change, previous_ingested_at, replaced_at``: an entry holds from ``ingested_at`` on and before
+    ``replaced_at`` (null: still). Entries from before the runs have a null ``change``.
+
+    A file's runs are folded in time order, each file by itself: there are at most as many steps as runs.
+    """
+    seen = snapshots.groupBy("url", "seen_at").agg(F.max("modified_at").alias("modified_at"))
+    runs = seen.groupBy("url").agg(F.array_sort(F.collect_list(F.struct("seen_at", "modified_at"))).alias("runs"))
+    entry = "struct<ingested_at: timestamp, change: string, previous_ingested_at: timestamp>"
+
+    def step(entries: Column, run: Column) -> Column:
+        last = F.try_element_at(entries, F.lit(-1))["ingested_at"]
+        stale = last.isNull() | run["modified_at"].isNull() | (last <= run["modified_at"])
+        loaded = F.struct(run["seen_at"].alias("ingested_at"),
+                          F.when(last.isNull(), "added").otherwise("refetched").alias("change"),
+                          last.alias("previous_ingested_at"))
+        return F.when(stale, F.concat(entries, F.array(loaded.cast(entry)))).otherwise(entries)
+
+    known = last_ingested(ledger).filter("last_ingested_at is not null")
+    first = F.when(F.col("last_ingested_at").isNotNull(), F.array(F.struct(
+        F.col("last_ingested_at").alias("ingested_at"), F.lit(None).cast("string").alias("change"),
+        F.lit(None).cast("timestamp").alias("previous_ingested_at")).cast(entry))).otherwise(F.array().cast(f"array<{entry}>"))
+    entries = F.aggregate(F.coalesce("runs", F.array().cast("array<struct<seen_at: timestamp, modified_at: timestamp>>")), first, step)
+    both = known.join(runs, "url", "full").select("url", entries.alias("entries"))
+    each = both.select("url", "entries", F.posexplode("entries").alias("position", "entry"))
+    # the next entry that a run made ends this one; at equal times the later entry counts
+    return each.select("url", "entry.*", F.get("entries", F.col("position") + 1)["ingested_at"].alias("replaced_at"))
+
+
+def ledger_at(history: DataFrame, run_at: Column) -> DataFrame:
+    """The whole ledger (``url, ingested_at``) that the run at ``run_at`` left."""
+    return (history.filter((F.col("change").isNull() | (F.col("ingested_at") <= run_at))
+                           & (F.col("replaced_at").isNull() | (F.col("replaced_at") > run_at)))
+            .select("url", "ingested_at"))
+
+
+def ledger_changes(history: DataFrame, runs: DataFrame) -> DataFrame:
+    """What each run (``seen_at``) changed in the ledger, and how many files the ledger had then; one row without a file
+    for a run that changed nothing."""
+    changes = history.filter("change is not null").select(
+        F.col("ingested_at").alias("seen_at"), "url", "change", "previous_ingested_at")
+    added = changes.groupBy("seen_at").agg(F.count_if(F.col("change") == "added").alias("added"))
+    before = history.filter("change is null").agg(F.count("*")).scalar()
+    so_far = Window.orderBy("seen_at").rowsBetween(Window.unboundedPreceding, 0)  # one row for each run
+    sizes = runs.select("seen_at").distinct().join(added, "seen_at", "left").select(
+        "seen_at", (before + F.sum(F.coalesce("added", F.lit(0))).over(so_far)).alias("ledger_files"))
+    return sizes.join(changes, "seen_at", "left").select("seen_at", "url", "change", "previous_ingested_at", "ledger_files")

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from balancete.operators import catalog, pages
+from balancete.session import scratch_path
 from balancete.sources import tables
 
 
@@ -49,3 +50,15 @@ def record_refresh(spark: SparkSession, data_dir: str, ledger_root: str,
     """
     merged = ingest_ledger_merge(spark, data_dir, run_at, root)
     return catalog.write_ledger(merged, ledger_root, run_at)
+
+
+def ingest_ledger_history(spark: SparkSession, data_dir: str, history_path: str | None = None) -> DataFrame:
+    """What each refresh run added to the ledger or fetched again, over all stored runs.
+
+    The history is written to ``history_path`` (a new folder; by default one under the checkpoint folder). From there
+    :func:`balancete.operators.catalog.ledger_at` gives back the whole ledger of any run.
+    """
+    snapshots = tables.catalog_snapshots(spark, data_dir)
+    path = history_path or scratch_path(spark, "ledger-history")
+    catalog.ledger_history(tables.ingest_ledger(spark, data_dir), snapshots).write.parquet(path)
+    return catalog.ledger_changes(spark.read.parquet(path), snapshots)
