@@ -130,10 +130,9 @@ def _linked(by_sector: DataFrame, trading: DataFrame) -> tuple[DataFrame, DataFr
 
 def link_stocks_to_issuers(spark: SparkSession, data_dir: str, index: str = DEFAULT_INDEX,
                            output_path: str | None = None) -> DataFrame:
-    """Linked stocks; when ``output_path`` is given the table is also written there as CSV."""
-    linked, _ = _linked(*_link_inputs(spark, data_dir, index))
-    if output_path is not None:
-        linking.write_linked_table(linked, output_path)
+    """Linked stocks, also written as CSV to ``output_path``: a new folder, by default under the checkpoint folder."""
+    linked = reliable_checkpoint(_linked(*_link_inputs(spark, data_dir, index))[0])
+    linking.write_linked_table(linked, output_path or scratch_path(spark, "linked-stocks"))
     return linked
 
 
@@ -188,7 +187,6 @@ def current_ratio_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
 
 def csv_sink(spark: SparkSession, data_dir: str, index: str = DEFAULT_INDEX) -> DataFrame:
     """The linked table written as CSV to a new folder under the checkpoint root, then read back."""
-    linked = link_stocks_to_issuers(spark, data_dir, index)
     folder = scratch_path(spark, "linked-csv")
-    linking.write_linked_table(linked, folder)
+    linked = link_stocks_to_issuers(spark, data_dir, index, folder)
     return linking.read_linked_table(spark, folder, linked.schema)

@@ -11,13 +11,15 @@ Text content follows the HTML5 tree: text inside ``<script>``/``<style>`` and
 comments is not markup, nested tags contribute their text, character
 references are decoded, and white space is kept as written. Cells and
 anchors left open are closed the way an HTML5 parser closes them (a new cell
-or row closes the open cell, a new anchor closes the open anchor).
+or row closes the open cell, a new anchor closes the open anchor), and cells
+count only inside tables, each table having its own.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -42,132 +44,141 @@ _CELL_TAGS = ("td", "th")
 _LASTMOD_CLASS = "indexcollastmod"
 
 
+@dataclass
+@dataclass
 class _Capture:
-    __slots__ = ("tag", "parts", "slot", "first_table", "is_lastmod", "href")
+    """An open element whose text is being collected."""
 
-    def __init__(self, tag, slot, first_table=False, is_lastmod=False, href=None):
-        self.tag = tag
-        self.parts = []
-        self.slot = slot
-        self.first_table = first_table
-        self.is_lastmod = is_lastmod
-        self.href = href
+    tag: str
+    slot: int
+    parts: list[str] = field(default_factory=list)
+    lastmod: int | None = None
+
+
+@dataclass
+class _Table:
+    """An open table: how deep its first open element lies, and the cells of its open row."""
+
+    depth: int
+    first: bool
+    row: list[tuple[str, str]] | None = None
 
 
 class PageElements(HTMLParser):
-    """Collects element texts of one page in document order."""
+    """Collects element texts of one page in document order.
+
+    Open elements form a stack and so do open tables. Cells belong to the innermost open table, and a start or end tag of a
+    cell, row or table only closes what lies inside that table: a nested table leaves the cell around it open, whose
+    text goes on behind it. Cell and row tags outside any table are ignored, as HTML5 ignores them; their text stays.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.td, self.h3, self.a, self.href, self.lastmod = [], [], [], [], []
         self.header, self.rows = [], []
         self._open: list[_Capture] = []
-        self._tables = 0            # depth of open tables
-        self._first_table = 0       # 0 before, 1 inside, 2 after the first table
-        self._row: list[tuple[str, str]] | None = None
-
-    # -- element bookkeeping -------------------------------------------------
-    def _close(self, tags) -> None:
-        while True:
-            idx = next((i for i in range(len(self._open) - 1, -1, -1) if self._open[i].tag in tags), None)
-            if idx is None:
+        self._tables: list[_Table] = []
+        self._first_seen = False
+
+    def _close_from(self, position: int) -> None:
+        """Close the open elements from ``position`` of the stack on, the innermost first."""
+        while len(self._open) > position:
+            self._finish(self._open.pop())
+
+    def _finish(self, element: _Capture) -> None:
+        text = "".join(element.parts)
+        if element.tag != "th":
+            {"td": self.td, "h3": self.h3, "a": self.a}[element.tag][element.slot] = text
+        if element.lastmod is not None:
+            self.lastmod[element.lastmod] = text
+        if element.tag in _CELL_TAGS and self._tables[-1].row is not None:
+            self._tables[-1].row.append((element.tag, text))
+
+    def _inner(self) -> int:
+        """Where the innermost table's elements begin in the stack."""
+        return self._tables[-1].depth if self._tables else 0
+
+    def _close_one(self, tag: str) -> None:
+        """Close the innermost open ``tag`` inside the innermost cell or outside all; what it holds stays open."""
+        for i in range(len(self._open) - 1, self._inner() - 1, -1):
+            if self._open[i].tag == tag:
+                self._finish(self._open.pop(i))
+                return
+            if self._open[i].tag in _CELL_TAGS:
                 return
-            # A cell takes the anchors and headings left open inside it along.
-            if self._open[idx].tag in _CELL_TAGS and idx + 1 < len(self._open):
-                idx = len(self._open) - 1
-            cap = self._open.pop(idx)
-            text = "".join(cap.parts)
-            if cap.tag == "td":
-                self.td[cap.slot] = text
-                if cap.is_lastmod:
-                    self.lastmod[cap.is_lastmod - 1] = text
-            elif cap.tag == "h3":
-                self.h3[cap.slot] = text
-            elif cap.tag == "a":
-                self.a[cap.slot] = text
-            if cap.tag in _CELL_TAGS and cap.first_table and self._row is not None:
-                self._row.append((cap.tag, text))
 
     def _end_row(self) -> None:
-        self._close(_CELL_TAGS)
-        if self._row is not None:
-            cells = self._row
-            if any(kind == "td" for kind, _ in cells):
-                self.rows.append([text for _, text in cells])
-            elif cells and not self.header:
-                self.header = [text for _, text in cells]
-        self._row = None
-
-    def _in_first_table(self) -> bool:
-        return self._first_table == 1 and self._tables == 1
+        self._close_from(self._inner())
+        table = self._tables[-1]
+        if table.row and table.first:
+            if any(kind == "td" for kind, _ in table.row):
+                self.rows.append([text for _, text in table.row])
+            elif not self.header:
+                self.header = [text for _, text in table.row]
+        table.row = None
+
+    def _start_element(self, tag: str, texts: list) -> _Capture:
+        texts.append(None)
+        self._open.append(_Capture(tag, len(texts) - 1))
+        return self._open[-1]
 
     def handle_starttag(self, tag, attrs):
         if tag == "table":
-            self._close(_CELL_TAGS)
-            self._tables += 1
-            if self._first_table == 0:
-                self._first_table = 1
-        elif tag == "tr":
-            if self._in_first_table():
-                self._end_row()
-                self._row = []
-            else:
-                self._close(_CELL_TAGS)
-        elif tag in _CELL_TAGS:
-            self._close(_CELL_TAGS)
-            first = self._in_first_table()
-            if first and self._row is None:
-                self._row = []
-            if tag == "td":
-                classes = (dict(attrs).get("class") or "").split()
-                lastmod = 0
-                if _LASTMOD_CLASS in classes:
-                    self.lastmod.append(None)
-                    lastmod = len(self.lastmod)
-                self.td.append(None)
-                self._open.append(_Capture("td", len(self.td) - 1, first, lastmod))
-            else:
-                self._open.append(_Capture("th", -1, first))
+            if self._tables and not (len(self._open) > self._inner()):
+                self._end_table()  # a table between the cells of another one ends it
+            self._tables.append(_Table(len(self._open), not self._first_seen))
+            self._first_seen = True
+        elif tag == "tr" and self._tables:
+            self._end_row()
+            self._tables[-1].row = []
+        elif tag in _CELL_TAGS and self._tables:
+            self._close_from(self._inner())
+            if self._tables[-1].row is None:
+                self._tables[-1].row = []
+            if tag == "th":
+                self._open.append(_Capture("th", -1))
+                return
+            cell = self._start_element("td", self.td)
+            if _LASTMOD_CLASS in (dict(attrs).get("class") or "").split():
+                self.lastmod.append(None)
+                cell.lastmod = len(self.lastmod) - 1
         elif tag == "h3":
-            self._close(("h3",))
-            self.h3.append(None)
-            self._open.append(_Capture("h3", len(self.h3) - 1))
+            self._close_one("h3")
+            self._start_element("h3", self.h3)
         elif tag == "a":
-            self._close(("a",))
-            self.a.append(None)
+            self._close_one("a")
             self.href.append(dict(attrs).get("href"))
-            self._open.append(_Capture("a", len(self.a) - 1))
+            self._start_element("a", self.a)
 
     def handle_startendtag(self, tag, attrs):
         """HTML ignores the slash of ``<td/>``: the element stays open."""
         self.handle_starttag(tag, attrs)
 
+    def _end_table(self) -> None:
+        self._end_row()
+        self._tables.pop()
+
     def handle_endtag(self, tag):
-        if tag == "table":
-            if self._tables > 0:
-                if self._in_first_table():
-                    self._end_row()
-                    self._first_table = 2
-                else:
-                    self._close(_CELL_TAGS)
-                self._tables -= 1
+        if tag in ("h3", "a"):
+            self._close_one(tag)
+        elif not self._tables:
+            return
+        elif tag == "table":
+            self._end_table()
         elif tag == "tr":
-            if self._in_first_table():
-                self._end_row()
-            else:
-                self._close(_CELL_TAGS)
-        elif tag in _CELL_TAGS or tag in ("a", "h3"):
-            self._close((tag,))
+            self._end_row()
+        elif tag in _CELL_TAGS and any(e.tag == tag for e in self._open[self._inner():]):
+            self._close_from(self._inner())
 
     def handle_data(self, data):
-        for cap in self._open:
-            cap.parts.append(data)
+        for element in self._open:
+            element.parts.append(data)
 
     def finish(self) -> dict:
         self.close()
-        if self._in_first_table():
-            self._end_row()
-        self._close(("td", "th", "a", "h3"))
+        while self._tables:
+            self._end_table()
+        self._close_from(0)
         return {
             "td_texts": self.td, "h3_texts": self.h3, "a_texts": self.a, "a_hrefs": self.href,
             "lastmod_texts": self.lastmod, "table_header": self.header, "table_rows": self.rows,

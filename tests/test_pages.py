@@ -38,10 +38,10 @@ def test_second_cell_text_follows_html5(spark):
 def test_failed_fetches_use_the_latest_fetch(spark):
     earlier = WHEN - dt.timedelta(days=30)
     rows = [
-        (ISSUER.format(code=1), earlier, 200, "<td>x</td><td>OLD NAME</td>"),
-        (ISSUER.format(code=1), WHEN, 200, "<td>x</td>"),
+        (ISSUER.format(code=1), earlier, 200, "<table><td>x</td><td>OLD NAME</td></table>"),
+        (ISSUER.format(code=1), WHEN, 200, "<table><td>x</td></table><td>stray</td>"),
         (ISSUER.format(code=2), WHEN, 404, None),
-        (ISSUER.format(code=3), WHEN, 200, "<td>x</td><td>FINE</td>"),
+        (ISSUER.format(code=3), WHEN, 200, "<table><td>x</td><td>FINE</td></table>"),
     ]
     got = {r.CD_CVM: r.reason for r in pages.failed_page_fetches(_issuer_pages(spark, rows)).collect()}
     assert got == {1: "no_name", 2: "status"}
@@ -85,6 +85,30 @@ def test_cells_ignore_a_closing_slash_and_close_their_anchors():
     assert el["a_texts"] == ["link"]
 
 
+def test_nested_tables_leave_the_outer_cell_open():
+    el = page_elements("<table><tr><th>Code<th>Name<tr><td>Out<table><tr><th>no<tr><td>in</table>er<td>last</table>"
+                       "<table><tr><td>second</table>")
+    assert el["td_texts"] == ["Outnoiner", "in", "last", "second"]
+    assert el["table_header"] == ["Code", "Name"] and el["table_rows"] == [["Outnoiner", "last"]]
+
+
+def test_cells_outside_tables_do_not_count():
+    el = page_elements("<td>stray</td><tr><td>row</tr><table><td>in</td></td></tr></table></table><td class='indexcollastmod'>after")
+    assert el["td_texts"] == ["in"] and el["lastmod_texts"] == [] and el["table_rows"] == [["in"]]
+
+
+def test_anchor_around_a_table_outlives_the_anchors_in_its_cells():
+    el = page_elements("<a href='x'>1<table><tr><td>c<a href='y'>2</table>3</a>4")
+    assert el["a_texts"] == ["1c23", "2"] and el["td_texts"] == ["c2"]
+
+
+def test_listing_times_may_stand_between_line_ends(spark):
+    page = ("<a>Parent Directory</a><a href='a.zip'>a.zip</a><a>conjunto de dados</a><table><tr>"
+            "<td class='indexcollastmod'>&nbsp;</td><td class='indexcollastmod'>\r\n 2020-05-06 07:08\t\n</td></tr></table>")
+    entry = pages.listing_entries(_pages(spark, [("https://files.example.test/", WHEN, page)])).first()
+    assert entry.link == "https://files.example.test/a.zip" and entry.modified_at == dt.datetime(2020, 5, 6, 7, 8)
+
+
 def test_extraction_survives_messy_markup(spark, odd_dir, sf_small):
     for data_dir in (odd_dir, sf_small):
         pages_df = spark.read.parquet(f"{data_dir}/pages.parquet")
