@@ -18,6 +18,9 @@ LISTING_START = "Parent Directory"
 LISTING_END = "conjunto de dados"
 LISTING_TIME_FORMAT = "yyyy-MM-dd HH:mm"
 QUOTE_SUFFIX = ".SA"
+# Where the pages of one issuer or ticker are fetched from; {id} stands for its code.
+ISSUER_URL = "https://exchange.example.com/empresas/ConsultaInfoEmp.asp?CodCVM={id}&ViewDoc=1&AnoDoc={year}&VersaoDoc=1&NumSeqDoc=90583#a"
+PROFILE_URL = "https://quotes.example.com/quote/{id}/profile"
 
 
 def query_param(url: Column, name: str) -> Column:
@@ -163,3 +166,18 @@ def listing_entries(listing_pages: DataFrame) -> DataFrame:
         text.alias("modified_text"),
         F.try_to_timestamp(F.concat(nonempty_trimmed(text), F.lit(" Z")), F.lit(f"{LISTING_TIME_FORMAT} X")).alias("modified_at"),
     )
+
+
+def pages_to_fetch(wanted: DataFrame, stored: DataFrame, content: str, page: str, url: str) -> DataFrame:
+    """Which pages of the ids in ``wanted`` are missing: never stored, or without ``content`` at their latest fetch.
+
+    Both tables have the id as their first column; repeated and null ids count once and not at all. ``url`` has ``{id}``
+    where the id belongs. An earlier fetch with content doesn't help.
+    """
+    ids = wanted.select(F.col(wanted.columns[0]).cast("string").alias("id")).dropna().distinct()
+    latest = stored.groupBy(F.col(stored.columns[0]).cast("string").alias("id")).agg(
+        F.max(F.struct("fetched_at", F.col(content).isNotNull().alias("good")))["good"].alias("good"))
+    before, after = url.split("{id}")
+    return (ids.join(latest, "id", "left").filter(~F.coalesce("good", F.lit(False)))
+            .select(F.lit(page).alias("page"), "id", F.concat(F.lit(before), "id", F.lit(after)).alias("url"),
+                    F.when(F.col("good").isNull(), "never").otherwise("failed").alias("reason")))

@@ -344,14 +344,33 @@ def company_history(lines: DataFrame) -> DataFrame:
 
 
 def account_forecast(lines: DataFrame, length: int = 4, horizon_months: int = 12) -> DataFrame:
-    """Next-period forecast per company and panel account from its own history.
+    """Next-period forecast per company and panel account from its own history."""
+    return forecast_cells(panel_cells(lines, length), horizon_months)
+
+
+def forecast_backtest(lines: DataFrame, length: int = 4) -> DataFrame:
+    """The forecast of each cell of the latest date from the cells before it, beside the cell and its value a year earlier.
+
+    Only cells with a value exactly a year earlier are tested; that value is the plain guess to beat (``naive``).
+    """
+    cells = reliable_checkpoint(panel_cells(lines, length))
+    test_date = cells.agg(F.max("DT_REFER")).scalar()
+    key = ["CD_CVM", "CD_CONTA"]
+    actual = cells.filter(F.col("DT_REFER") == test_date).withColumnRenamed("value", "actual")
+    naive = cells.filter(F.col("DT_REFER") == F.add_months(test_date, -12)).select(*key, F.col("value").alias("naive"))
+    forecast = forecast_cells(cells.filter(F.col("DT_REFER") < test_date), 12).select(*key, "forecast")
+    return actual.join(naive, key).join(forecast, key).select(*key, "DT_REFER", "actual", "naive", "forecast")
+
+
+def forecast_cells(cells: DataFrame, horizon_months: int) -> DataFrame:
+    """Forecast per company and account from panel cells.
 
     A least-squares line of value on statement date (in days) per company and
     code, evaluated ``horizon_months`` after the last date. With one point the
     forecast is that value. Pure aggregates: no per-group Python and no group
     is ever gathered in one place beyond its running sums.
     """
-    cells = panel_cells(lines, length).withColumn("x", F.unix_date("DT_REFER").cast("double"))
+    cells = cells.withColumn("x", F.unix_date("DT_REFER").cast("double"))
     stats = cells.groupBy("CD_CVM", "CD_CONTA").agg(
         F.count(F.lit(1)).alias("points"),
         F.max("DT_REFER").alias("last_date"),

@@ -15,6 +15,9 @@ from balancete.session import reliable_checkpoint, scratch_path
 from balancete.sources import tables
 
 DEFAULT_INDEX = sectors.DEFAULT_INDEX
+# The ratios that companies are ranked by: name, numerator codes (summed), denominator code.
+PEER_RATIOS = [("liquidity", ["1.01"], "2.01"), ("leverage", ["1"], "2.03"), ("return", ["3.11"], "2.03"),
+               ("margin", ["3.11"], "3.01"), ("turnover", ["3.01"], "1")]
 
 
 def active_issuers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +52,19 @@ def failed_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.failed_page_fetches(tables.issuer_pages(spark, data_dir))
 
 
+def pages_to_fetch(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+    """Exchange pages of active issuers and quote-site pages of index tickers that are still to be fetched."""
+    issuers = pages.pages_to_fetch(
+        active_issuers(spark, data_dir).select("CD_CVM"),
+        page_trading_name(spark, data_dir).select("CD_CVM", "fetched_at", "trading_name"),
+        "trading_name", "issuer", pages.ISSUER_URL.replace("{year}", str(year)))
+    profiles = pages.pages_to_fetch(
+        index_members(spark, data_dir).select("y_ticker"),
+        page_profile(spark, data_dir).select("y_ticker", "fetched_at", "Business_name"),
+        "Business_name", "profile", pages.PROFILE_URL)
+    return issuers.unionByName(profiles)
+
+
 def registry_multi_code_cnpj(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.registry_multi_code_cnpj(tables.filer_registry(spark, data_dir))
 
@@ -176,6 +192,12 @@ def sector_ratio_panel(spark: SparkSession, data_dir: str, index: str = DEFAULT_
                  F.percentile_approx("value", 0.5, accuracy).alias("median_value")))
 
 
+def company_peer_ratios(spark: SparkSession, data_dir: str, index: str = DEFAULT_INDEX) -> DataFrame:
+    """Each linked company's ratios beside the median and its rank among all companies of its sector at the same date."""
+    sectors_of = link_stocks_to_issuers(spark, data_dir, index).select("CD_CVM", "Sectors").distinct()
+    return sectors.peer_ratios(statements.ratio_panel(tables.filing_lines(spark, data_dir), ratios=PEER_RATIOS), sectors_of)
+
+
 def current_ratio_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of the current ratio per date (rank error at most 1/accuracy of the count)."""
     ratios = statements.current_ratio(tables.filing_lines(spark, data_dir)).filter(

@@ -188,3 +188,8 @@ def folder_panel(spark: SparkSession, folder: str, pattern: str = "*.csv", lengt
     kept = statements.depth_filter(statements.current_lines(lines), length)
     kept = reliable_checkpoint(kept.select("DT_REFER", "CD_CVM", "ORDEM_EXERC", "CD_CONTA", "VL_CONTA"))
     return statements.tidy_panel(kept, length)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account forecast tested on the latest statement date."""
+    return statements.forecast_backtest(_lines(spark, data_dir))

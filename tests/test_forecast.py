@@ -6,8 +6,11 @@ import datetime as dt
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from balancete.operators import statements
 from balancete.plans import statements as jobs
+from balancete.sources import tables
 
 
 def _add_months(d: dt.date, months: int) -> dt.date:
@@ -39,3 +42,20 @@ def test_forecast_matches_numpy_fit(spark, sf_small):
         else:
             want = last_value
         assert math.isclose(r.forecast, want, rel_tol=1e-6, abs_tol=1e-3), (key, r.forecast, want)
+
+
+def test_backtest_sees_nothing_of_the_test_date(spark, sf_small):
+    lines = tables.filing_lines(spark, sf_small)
+    latest = lines.agg(F.max("DT_REFER")).first()[0]
+    changed = lines.withColumn("VL_CONTA", F.when(F.col("DT_REFER") == latest, F.col("VL_CONTA") * 7 + 1)
+                               .otherwise(F.col("VL_CONTA")).cast("decimal(28,10)"))
+    first, second = ({(r.CD_CVM, r.CD_CONTA): r for r in statements.forecast_backtest(x).collect()} for x in (lines, changed))
+    panel = {(r.DT_REFER, r.CD_CVM): r.cells for r in jobs.tidy_panel(spark, sf_small).collect()}
+    before = latest.replace(year=latest.year - 1)
+    want = {(company, code): (value, panel[before, company][code]) for (date, company), cells in panel.items() if date == latest
+            for code, value in cells.items() if code in panel.get((before, company), {})}
+    assert want == {key: (r.actual, r.naive) for key, r in first.items()}
+    assert {key: r.forecast for key, r in first.items()} == {key: r.forecast for key, r in second.items()}
+    assert first != second
+    errors, naive = ([abs(r[x] - r.actual) for r in first.values()] for x in ("forecast", "naive"))
+    assert all(map(math.isfinite, errors)) and np.median(errors) <= 1.25 * np.median(naive)

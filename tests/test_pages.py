@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 from balancete.operators import pages
+from balancete.plans import linking
 from balancete.sources.html import extract_elements, page_elements
 
 WHEN = dt.datetime(2020, 6, 1, 12, 0)
@@ -109,6 +110,33 @@ def test_listing_times_may_stand_between_line_ends(spark):
     assert entry.link == "https://files.example.test/a.zip" and entry.modified_at == dt.datetime(2020, 5, 6, 7, 8)
 
 
+def test_pages_to_fetch_look_at_the_latest_fetch_only(spark):
+    later = WHEN + dt.timedelta(days=1)
+    wanted = spark.createDataFrame([(1,), (2,), (3,), (4,), (4,), (None,)], "CD_CVM bigint")
+    stored = spark.createDataFrame([(1, WHEN, "ALFA"), (2, WHEN, "BETA"), (2, later, None), (3, WHEN, None), (3, later, None),
+                                    (3, later, "GAMA"), (9, WHEN, None)], "CD_CVM bigint, fetched_at timestamp, name string")
+    got = sorted(tuple(r) for r in pages.pages_to_fetch(wanted, stored, "name", "issuer", "https://a.example.test/{id}/x").collect())
+    assert got == [("issuer", "2", "https://a.example.test/2/x", "failed"), ("issuer", "4", "https://a.example.test/4/x", "never")]
+
+
+def test_stored_pages_to_fetch(spark, odd_dir):
+    def missing(ids, rows):
+        found = {}
+        for i, at, value in rows:
+            found.setdefault(i, {}).setdefault(at, []).append(value)
+        last = {i: any(v is not None for v in fetches[max(fetches)]) for i, fetches in found.items()}
+        return {(str(i), "failed" if i in last else "never") for i in ids if i is not None and not last.get(i)}
+
+    issuers = missing({r.CD_CVM for r in linking.active_issuers(spark, odd_dir).collect()},
+                      [(r.CD_CVM, r.fetched_at, r.trading_name) for r in linking.page_trading_name(spark, odd_dir).collect()])
+    tickers = missing({r.y_ticker for r in linking.index_members(spark, odd_dir).collect()},
+                      [(r.y_ticker, r.fetched_at, r.Business_name) for r in linking.page_profile(spark, odd_dir).collect()])
+    rows = linking.pages_to_fetch(spark, odd_dir, year=2021).collect()
+    assert {(r.id, r.reason) for r in rows if r.page == "issuer"} == issuers and issuers
+    assert {(r.id, r.reason) for r in rows if r.page == "profile"} == tickers
+    assert all(f"CodCVM={r.id}&" in r.url and "AnoDoc=2021" in r.url for r in rows if r.page == "issuer")
+
+
 def test_extraction_survives_messy_markup(spark, odd_dir, sf_small):
     for data_dir in (odd_dir, sf_small):
         pages_df = spark.read.parquet(f"{data_dir}/pages.parquet")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import statistics
 from collections import defaultdict
 
+from balancete.operators import sectors
 from balancete.plans import linking, statements
 
 
@@ -69,3 +71,32 @@ def test_sector_ratio_panel(spark, sf_small):
         target, slack = math.ceil(0.5 * n), math.ceil(n / 10000)
         ranks = [i + 1 for i, v in enumerate(values) if v == r.median_value]
         assert any(abs(k - target) <= slack for k in ranks), key
+
+
+def test_peer_ratios_rank_companies_in_each_of_their_sectors(spark):
+    date = dt.date(2019, 12, 31)
+    ratios = spark.createDataFrame([(date, 1, 2.0, None), (date, 2, 2.0, 1.0), (date, 3, 1.0, 5.0), (date, 4, 9.0, 1.0)],
+                                   "DT_REFER date, CD_CVM bigint, liquidity double, margin double")
+    pairs = spark.createDataFrame([(1, "A"), (2, "A"), (3, "A"), (3, "B")], "CD_CVM bigint, Sectors string")
+    got = {(r.Sectors, r.ratio, r.CD_CVM): (r.value, r.sector_median, r.peers, r["rank"])
+           for r in sectors.peer_ratios(ratios, pairs).collect()}
+    assert got == {("A", "liquidity", 1): (2.0, 2.0, 3, 1), ("A", "liquidity", 2): (2.0, 2.0, 3, 1),
+                   ("A", "liquidity", 3): (1.0, 2.0, 3, 3), ("A", "margin", 2): (1.0, 3.0, 2, 2),
+                   ("A", "margin", 3): (5.0, 3.0, 2, 1), ("B", "liquidity", 3): (1.0, 1.0, 1, 1), ("B", "margin", 3): (5.0, 5.0, 1, 1)}
+
+
+def test_peer_ratios_of_stored_companies(spark, sf_small):
+    codes = {"liquidity": ("1.01", "2.01"), "leverage": ("1", "2.03"), "return": ("3.11", "2.03"),
+             "margin": ("3.11", "3.01"), "turnover": ("3.01", "1")}
+    pairs = {(r.CD_CVM, r.Sectors) for r in linking.link_stocks_to_issuers(spark, sf_small).collect()}
+    groups = defaultdict(dict)
+    for r in statements.tidy_panel(spark, sf_small).collect():
+        for name, (a, b) in codes.items():
+            for company, sector in pairs:
+                if company == r.CD_CVM and a in r.cells and r.cells.get(b):
+                    groups[sector, r.DT_REFER, name][company] = r.cells[a] / r.cells[b]
+    want = {(*group, company): (value, statistics.median(values.values()), len(values), 1 + sum(v > value for v in values.values()))
+            for group, values in groups.items() for company, value in values.items()}
+    got = {(r.Sectors, r.DT_REFER, r.ratio, r.CD_CVM): (r.value, r.sector_median, r.peers, r["rank"])
+           for r in linking.company_peer_ratios(spark, sf_small).collect()}
+    assert got == want and got
