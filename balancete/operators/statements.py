@@ -334,11 +334,17 @@ def company_latest_layout(lines: DataFrame) -> DataFrame:
 
 
 def company_history(lines: DataFrame) -> DataFrame:
-    """Each company's latest-layout accounts, with labels, and their mean amount at every date."""
-    cur = current_lines(lines).select("CD_CVM", "DT_REFER", "CD_CONTA", "DS_CONTA", "VL_CONTA")
-    pairs = (cur.join(company_latest_dates(cur), ["CD_CVM", "DT_REFER"], "left_semi")
-             .select("CD_CVM", "CD_CONTA", "DS_CONTA").distinct())
-    values = account_cells(cur, ["CD_CVM", "DT_REFER"])
+    """Each company's latest-layout accounts, with labels, and their mean amount at every date.
+
+    The lines are read once, into sums per company, account, label and date; the latest dates, the layouts and the
+    means over all labels all come from those.
+    """
+    sums = reliable_checkpoint(current_lines(lines).groupBy("CD_CVM", "DT_REFER", "CD_CONTA", "DS_CONTA").agg(
+        F.sum("VL_CONTA").alias("total"), F.count("VL_CONTA").alias("n")))
+    pairs = (sums.join(company_latest_dates(sums), ["CD_CVM", "DT_REFER"], "left_semi")
+             .select("CD_CVM", "CD_CONTA", "DS_CONTA"))
+    mean = (F.sum("total").cast("double") / F.sum("n")).alias("value")
+    values = sums.filter("n > 0").groupBy("CD_CVM", "DT_REFER", "CD_CONTA").agg(mean)
     return values.join(pairs, ["CD_CVM", "CD_CONTA"], "inner").select(
         "CD_CVM", "CD_CONTA", "DS_CONTA", "DT_REFER", "value")
 
