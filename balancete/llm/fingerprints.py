@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from balancete.llm.text import RangeHash, mix, text_bytes, word_bounds
+from balancete.llm.text import RangeHash, bound_batches, mix, text_bytes, word_bounds
 
 #: A line is cut after every word whose hash is a multiple of this, so an edit changes few digests of a long line.
 CUT = 8
@@ -193,6 +193,7 @@ def fingerprint_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The copy's last third is replaced by the beginning of the next document.
     """
+    bound_batches(spark)
     docs = with_next_text(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
     text, after = F.coalesce("text", F.lit("")), F.coalesce("next_text", F.lit(""))
     third = F.floor(F.length(text) / 3).cast("int")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from balancete.llm.graphs import components
-from balancete.llm.text import RangeHash, mix, stored, text_bytes, word_bounds
+from balancete.llm.text import RangeHash, marked, mix, stored, text_bytes, word_bounds
 from balancete.session import reliable_checkpoint
 
 #: MinHashes in each entry of a collection.
@@ -77,7 +78,8 @@ def _full_sets(met: DataFrame, nodes: DataFrame, docs: DataFrame, width: int) ->
 
     wanted = nodes.join(met, "node").select("node", F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
     wanted = stored(wanted, "shingled-documents")
-    texts = docs.select(F.col("doc_id").alias("_doc"), "text").join(
+    texts = marked(docs.select(F.col("doc_id").alias("_doc"), "text"), F.xxhash64("text"), wanted.select("_hash"), "_wanted")
+    texts = texts.filter("_wanted").join(
         wanted, F.col("_doc").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
     return reliable_checkpoint(texts.select("node", full_set("text").alias("runs")))
 
@@ -168,10 +170,14 @@ def without_near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80
     worded = worded.groupBy("root").agg(first).select("first.doc_id", "first.text_hash", "first.rows")
     wordless = found.filter(F.col("root").isNull()).select("doc_id", "text_hash", F.lit(1).cast("long")).distinct()
     stay = stored(worded.union(wordless).toDF("_id", "_hash", "_rows"), "kept-documents")
-    kept = docs.join(stay, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
-    # Only documents with repeated rows need a shuffle of their texts.
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    # Only texts that may have to go, or of which some rows have to, are looked up; all others stay where they are.
+    gone = found.select("doc_id", "text_hash").join(stay.filter("_rows = 1"), same, "left_anti").select("text_hash")
+    checked = marked(docs, F.xxhash64("text"), stored(gone.distinct(), "doubtful-texts"), "_doubtful")
+    kept = checked.filter("_doubtful").join(stay, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")))
     repeated = kept.filter("_rows > 1").dropDuplicates(["_id", "_hash"])
-    return kept.filter("_rows = 1").unionByName(repeated).select(*docs.columns)
+    parts = [checked.filter("not _doubtful"), kept.filter("_rows = 1"), repeated]
+    return reduce(DataFrame.unionByName, [part.select(*docs.columns) for part in parts])
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

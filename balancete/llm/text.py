@@ -87,6 +87,22 @@ def stored(table: DataFrame, purpose: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def marked(rows: DataFrame, hashed: Column, members: DataFrame, name: str) -> DataFrame:
+    """Add the boolean ``name``: false only where no row of ``members``, a single column of hashes, has this hash.
+
+    The members' hashes set bits of a map of fixed size (2**24 bits, broadcast as 2**18 words at most), so rows that
+    surely have no partner needn't be shuffled for a join. True says nothing: bits are shared.
+    """
+    bit = lambda h: F.shiftrightunsigned(h, 40)
+    flag = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), bit(h).bitwiseAND(63).cast("int"))
+    member = F.col(members.columns[0])
+    words = members.groupBy(F.shiftrightunsigned(bit(member), 6).alias("_word")).agg(F.bit_or(flag(member)).alias("_flags"))
+    rows = rows.withColumn("_hashed", hashed)
+    found = F.coalesce(F.col("_flags").bitwiseAND(flag(F.col("_hashed"))) != 0, F.lit(False))
+    return (rows.join(F.broadcast(words), F.shiftrightunsigned(bit(F.col("_hashed")), 6) == F.col("_word"), "left")
+            .withColumn(name, found).drop("_hashed", "_word", "_flags"))
+
+
 def bucket_bits(rows: int) -> int:
     """Bits of a hash that deal ``rows`` into buckets, so that buckets and rows in each are near the square root."""
     return max(1, round(math.log2(max(rows, 1)) / 2))
