@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +16,6 @@ ALL_SPLITS_UP_TO = 6
 CODE_BITS = 63
 #: Documents whose score is below this are flagged as ambiguous.
 AMBIGUOUS = 0.1
-_LETTER = re.compile(r"[^\W\d_]")
 #: Letters in lower case, everything else in ASCII as a space; bytes of other characters stay.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
@@ -102,7 +99,7 @@ def language_of(text: str | Column, model: tuple[list[str], np.ndarray, np.ndarr
     names, code, weights = model
 
     def one(text: str | None) -> tuple[str, float, bool]:
-        if not text or not names or not _LETTER.search(text) or not len(grams := trigrams(text)):
+        if not text or not names or not any(map(str.isalpha, text)) or not len(grams := trigrams(text)):
             return "und", 0.0, True
         counts = np.bincount(grams, minlength=FEATURES)
         best, score = decode(counts @ weights / len(grams), code)

@@ -52,7 +52,8 @@ class Lattice:
     def _set(self, pieces: dict[str, float], others: dict[str, float]) -> None:
         self.pieces, self._others = pieces, others
         self.bytes, self.end = [others[b] for b in _BYTES], others[""]
-        self.longest = max(map(len, pieces))
+        #: Every beginning of a piece; pieces have their logarithm, which is below 0.
+        self._known = dict.fromkeys((p[:n] for p in pieces for n in range(1, len(p))), None) | pieces
 
     def learned(self, counts: dict[str, int]) -> Lattice:
         """A lattice with the probabilities of ``expected_counts`` added up over a corpus, smoothed by those of this one."""
@@ -65,18 +66,27 @@ class Lattice:
     def _spelled(self, character: str) -> float:
         return sum(self.bytes[b] for b in character.encode("utf-8"))
 
-    def _forward(self, text: str) -> tuple[list[float], list[list[int]]]:
-        """Natural logarithm of the probability of every beginning of the text, and the lengths of the pieces at its end."""
-        pieces, longest, forward, lengths = self.pieces, self.longest, [0.0], [[]]
-        for end in range(1, len(text) + 1):
-            fit = [n for n in range(1, min(end, longest) + 1) if text[end - n:end] in pieces]
-            lengths.append(fit)
-            ways = [forward[end - n] + pieces[text[end - n:end]] for n in fit]
-            if text[end - 1] not in pieces:
-                ways.append(forward[-1] + self._spelled(text[end - 1]))
-            best = max(ways)
-            forward.append(best + math.log(sum(math.exp(w - best) for w in ways)) if len(ways) > 1 else best)
-        return forward, lengths
+    def _forward(self, text: str) -> tuple[list[float], list[list[tuple[int, float]]]]:
+        """Natural logarithm of the probability of every beginning of the text, and what ends at each position.
+
+        The latter are pairs of a start and the logarithm of the piece (or spelled character) from there. From each start
+        the text is followed only as far as some piece of the vocabulary begins like that.
+        """
+        known, forward, ways = self._known, [0.0], [[] for _ in range(len(text) + 1)]
+        for start in range(len(text)):
+            if start:
+                forward.append(_log_sum(forward, ways[start]))
+            for end in range(start + 1, len(text) + 1):
+                log = known.get(text[start:end], 0)
+                if log == 0:
+                    break
+                if log is not None:
+                    ways[end].append((start, log))
+            if text[start] not in self.pieces:
+                ways[start + 1].append((start, self._spelled(text[start])))
+        if text:
+            forward.append(_log_sum(forward, ways[-1]))
+        return forward, ways
 
     def log_probability(self, word: bytes) -> float:
         """Natural logarithm of the word's probability by the forward recursion over end positions."""
@@ -92,21 +102,32 @@ class Lattice:
             into[""] += count * _TOKEN
             return
         text = "▁" + word.decode("utf-8")
-        forward, lengths = self._forward(text)
+        forward, ways = self._forward(text)
         flow = [0.0] * len(text) + [float(count * _TOKEN)]
         for end in range(len(text), 0, -1):
-            if flow[end] < 0.5:
+            here, log_here = flow[end], forward[end]
+            if here < 0.5:
                 continue
-            for n in lengths[end]:
-                piece = text[end - n:end]
-                share = flow[end] * math.exp(forward[end - n] + self.pieces[piece] - forward[end])
-                flow[end - n] += share
-                into[piece] += round(share)
-            if (last := text[end - 1]) not in self.pieces:
-                share = flow[end] * math.exp(forward[end - 1] + self._spelled(last) - forward[end])
-                flow[end - 1] += share
-                for b in last.encode("utf-8"):
-                    into[_BYTES[b]] += round(share)
+            for start, log in ways[end]:
+                share = here * math.exp(forward[start] + log - log_here)
+                flow[start] += share
+                if share <= 0.5:  # rounds to nothing
+                    continue
+                piece = text[start:end]
+                if piece in self.pieces:
+                    into[piece] += round(share)
+                else:
+                    for b in piece.encode("utf-8"):
+                        into[_BYTES[b]] += round(share)
+
+
+def _log_sum(forward: list[float], ways: list[tuple[int, float]]) -> float:
+    """Logarithm of the summed probability of all ways to a position."""
+    if len(ways) == 1:
+        return forward[ways[0][0]] + ways[0][1]
+    logs = [forward[start] + log for start, log in ways]
+    best = max(logs)
+    return best + math.log(sum([math.exp(x - best) for x in logs]))
 
 
 @lru_cache(maxsize=2)

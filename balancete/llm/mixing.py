@@ -49,8 +49,9 @@ def mix_sources(docs: DataFrame, size: str = "size", source: str = "source", key
     source's running size divided by the source's target, and copies are taken in order of finish over all sources
     until the total size is reached. So each source comes within a document of its target, and a rerun over the same
     rows gives the same mix. Documents without words are never taken; a null source is a source of its own; an empty
-    table gives an empty result. ``size`` must not be null.
+    table gives an empty result. ``size`` must not be null. Other columns of the added names are replaced.
     """
+    docs = docs.drop(*{"source_size", "target", "copies"} - {size, source, key})
     limits = reliable_checkpoint(source_targets(docs.select(F.col(source).alias("source"), F.col(size).alias("size"))))
     limits = limits.withColumnRenamed("source", "_source")
     rows = docs.count()

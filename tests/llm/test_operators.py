@@ -125,6 +125,8 @@ def test_mix_comes_near_its_targets(spark):
     assert math.isclose(sum(target.values()), sum(n for *_, n in rows))
     assert all(abs(taken[s] - target[s]) <= 80 for s in target)
     assert mix_sources(docs.limit(0)).count() == 0
+    clashing = mix_sources(docs.selectExpr("*", "'x' as target", "7 as source_size", "0 as copies"))
+    assert {r["doc_id"]: (r["target"], r["copies"]) for r in clashing.collect()} == {r["doc_id"]: (r["target"], r["copies"]) for r in found}
 
 
 def test_near_duplicates(spark, folder, texts):
@@ -165,7 +167,7 @@ def test_languages_on_held_out_texts(spark):
     rows = [(lang, " ".join("".join(random.Random(9 * k + j).choices(a, k=5)) for j in range(30)))
             for lang, a in letters.items() for k in range(40)]
     docs = spark.createDataFrame(rows, "lang string, text string")
-    odd = spark.createDataFrame([("und", None), ("und", "12 34"), ("und", "")], "lang string, text string")
+    odd = spark.createDataFrame([("und", None), ("und", "12 34"), ("und", "½ ² ①"), ("und", "")], "lang string, text string")
     model = fit(docs.filter("crc32(text) % 4 != 2"))
     found = docs.filter("crc32(text) % 4 = 2").union(odd).select("lang", language_of("text", model).alias("p")).collect()
     assert sum(r["lang"] == r["p"]["lang"] for r in found) >= 0.95 * len(found)
