@@ -72,16 +72,15 @@ class Lattice:
         The latter are pairs of a start and the logarithm of the piece (or spelled character) from there. From each start
         the text is followed only as far as some piece of the vocabulary begins like that.
         """
-        known, forward, ways = self._known, [0.0], [[] for _ in range(len(text) + 1)]
-        for start in range(len(text)):
+        follow, forward, ways, size = self._known.get, [0.0], [[] for _ in range(len(text) + 1)], len(text)
+        for start in range(size):
             if start:
                 forward.append(_log_sum(forward, ways[start]))
-            for end in range(start + 1, len(text) + 1):
-                log = known.get(text[start:end], 0)
-                if log == 0:
-                    break
+            end = start + 1
+            while end <= size and (log := follow(text[start:end], 0)) != 0:
                 if log is not None:
                     ways[end].append((start, log))
+                end += 1
             if text[start] not in self.pieces:
                 ways[start + 1].append((start, self._spelled(text[start])))
         if text:
@@ -108,8 +107,9 @@ class Lattice:
             here, log_here = flow[end], forward[end]
             if here < 0.5:
                 continue
+            alone = len(ways[end]) == 1
             for start, log in ways[end]:
-                share = here * math.exp(forward[start] + log - log_here)
+                share = here if alone else here * math.exp(forward[start] + log - log_here)
                 flow[start] += share
                 if share <= 0.5:  # rounds to nothing
                     continue
@@ -125,6 +125,10 @@ def _log_sum(forward: list[float], ways: list[tuple[int, float]]) -> float:
     """Logarithm of the summed probability of all ways to a position."""
     if len(ways) == 1:
         return forward[ways[0][0]] + ways[0][1]
+    if len(ways) == 2:
+        (i, x), (j, y) = ways
+        x, y = forward[i] + x, forward[j] + y
+        return x + math.log1p(math.exp(y - x)) if x > y else y + math.log1p(math.exp(x - y))
     logs = [forward[start] + log for start, log in ways]
     best = max(logs)
     return best + math.log(sum([math.exp(x - best) for x in logs]))
