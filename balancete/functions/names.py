@@ -22,6 +22,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# The greatest score that each component can give: names, token strings, shared words and containment.
+NAME_WEIGHT, TOKENS_WEIGHT, WORDS_WEIGHT = 100, 95, 90
+
+
 def _accent_table() -> tuple[str, str]:
     """Characters whose canonical decomposition is one base letter plus marks.
 
@@ -65,11 +69,11 @@ def similarity(a_norm: Column, b_norm: Column) -> Column:
     ta, tb = name_tokens(a_norm), name_tokens(b_norm)
     shared = F.size(F.array_intersect(ta, tb))
     smaller = F.least(F.size(ta), F.size(tb))
-    contains = F.when(F.contains(a_norm, b_norm) | F.contains(b_norm, a_norm), F.lit(90)).otherwise(F.lit(0))
+    contains = F.when(F.contains(a_norm, b_norm) | F.contains(b_norm, a_norm), F.lit(WORDS_WEIGHT)).otherwise(F.lit(0))
     score = F.greatest(
-        _sim(a_norm, b_norm, 100),
-        _sim(F.array_join(ta, " "), F.array_join(tb, " "), 95),
-        F.floor(F.lit(90) * shared / smaller),
+        _sim(a_norm, b_norm, NAME_WEIGHT),
+        _sim(F.array_join(ta, " "), F.array_join(tb, " "), TOKENS_WEIGHT),
+        F.floor(F.lit(WORDS_WEIGHT) * shared / smaller),
         contains,
     )
     empty = a_norm.isNull() | b_norm.isNull() | (a_norm == F.lit("")) | (b_norm == F.lit(""))
@@ -94,10 +98,3 @@ def short_substrings(s: Column) -> Column:
     ones = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: F.substring(s, i, 1))
     twos = F.transform(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), lambda i: F.substring(s, i, 2))
     return F.when(n > 0, F.array_distinct(F.concat(ones, twos))).otherwise(F.array().cast("array<string>"))
-
-
-# A pair of names of which neither contains the other and which share no word
-# and no character trigram (of the names or of their token strings) scores at
-# most this much: with no common trigram, levenshtein(a, b) >= (m - 2) / 3,
-# so floor(100 * (m - d) / m) peaks at 80 (m = 5).
-UNBLOCKED_SCORE_BOUND = 80

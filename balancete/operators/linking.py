@@ -1,28 +1,33 @@
 """Linking index stocks to registered issuers by fuzzy name matching.
 
-Best-match search is a gram-blocked similarity join. Both sides are reduced
-to distinct normalised names; each name emits its words and character
-trigrams (of the name and of its token string) as join keys, and only pairs
-sharing a key are scored. Containment of a name shorter than three
-characters is caught by extra one- and two-character keys emitted by the
-other side only.
-
-``best_matches(..., exact=True)`` returns the true best candidate: a pair that
-shares no key scores at most ``UNBLOCKED_SCORE_BOUND``, so only names whose
-blocked best is at or below that bound are re-scored, against candidates
-whose length still allows a score at least as high. ``exact=False`` leaves
-that second step out: every pair that shares a key is scored, so no match of
-more than ``UNBLOCKED_SCORE_BOUND`` is lost, and a name that shares no key with
-its best candidate gets a weaker one or none.
+``best_matches`` finds each name's best candidate without comparing all pairs, and without scoring every pair of names
+that share a common word:
+
+1. The shortest candidate that holds a word or trigram stands for all that do. A name is scored against those that stand
+   for its own parts, which gives it a score to reach.
+2. Only candidates that can still reach that score are looked up, by the rarest parts that they must share with the name.
+   Which parts these are follows from the score's components:
+
+   * edit distance: the score allows at most ``d`` edits. One edit breaks at most one of several trigrams that don't
+     overlap, so one of any ``d + 1`` such trigrams of the name is in the candidate. The same holds for token strings.
+   * shared words: if ``t`` of the ``k`` words of the name with fewer words are shared, one of its ``k - t + 1`` rarest
+     words is.
+   * containment: the longer name holds the rarest trigram of the shorter one, or all of a name of one or two characters.
+
+A name that is too short or too badly matched to have ``d + 1`` such trigrams may share no part with its best candidate.
+With ``exact=True`` it is compared with all candidates whose length allows the score, so the result is always the true
+best. With ``exact=False`` it is compared with those that share a trigram, and may get a weaker candidate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balancete.functions.names import (
-    UNBLOCKED_SCORE_BOUND,
+    NAME_WEIGHT,
+    TOKENS_WEIGHT,
+    WORDS_WEIGHT,
     name_tokens,
     normalise_name,
     short_substrings,
@@ -31,90 +36,131 @@ from balancete.functions.names import (
     trigrams,
 )
 
+_KEYS = "array<struct<key:string,reach:int>>"
+
 
 def _normalised(df: DataFrame, col: str, alias: str) -> DataFrame:
     named = df.select(F.col(col).alias(alias)).filter(F.col(alias).isNotNull()).distinct()
     return named.withColumn(alias + "_norm", normalise_name(F.col(alias))).filter(F.col(alias + "_norm") != "")
 
 
-def _keys(norm: F.Column, side: str) -> F.Column:
-    """Join keys of one side: words, trigrams, and containment keys for short names.
+def _parts(norm: Column) -> Column:
+    """Trigrams of a name and of its token string, and its words, each with its position."""
+    kinds = {"name": trigrams(norm), "tokens": trigrams(token_string(norm)), "word": name_tokens(norm)}
+
+    def labelled(kind: str, parts: Column) -> Column:
+        return F.transform(parts, lambda part, i: F.struct(
+            F.lit(kind).alias("kind"), i.alias("pos"), part.alias("part")))
+
+    return F.concat(*(labelled(kind, parts) for kind, parts in kinds.items()))
+
+
+def _ranked(norms: DataFrame, norm: str, holders: DataFrame) -> DataFrame:
+    """One row per normalised name: its parts by kind, rarest among the candidates first, and who stands for them (``near``)."""
+    parts = norms.select(norm, F.inline(_parts(F.col(norm)))).join(holders, ["kind", "part"], "left")
+    part = F.struct(F.coalesce("n_holders", F.lit(0)).alias("n_holders"), "part", "pos")
+    return parts.groupBy(norm).agg(
+        *(F.sort_array(F.collect_list(F.when(F.col("kind") == kind, part))).alias(kind) for kind in ("name", "tokens", "word")),
+        F.collect_set("shortest.text").alias("near"))
+
+
+def _keys(prefix: str, values: Column, reach=lambda i: F.lit(NAME_WEIGHT)) -> Column:
+    """Join keys, each with the greatest score that it has to find; ``reach`` gets the value's rank, from 0."""
+    return F.transform(values, lambda value, i: F.struct(
+        F.concat(F.lit(prefix + ":"), value.cast("string")).alias("key"), reach(i).cast("int").alias("reach"))
+    ).cast(_KEYS)
+
+
+def _word_keys(prefix: str) -> Column:
+    """A word of rank ``i`` among ``k`` is needed while ``k - i`` shared words, the rest of them, reach the score."""
+    words = F.col("word.part")
+    return _keys(prefix, words, lambda i: F.floor(F.lit(WORDS_WEIGHT) * (F.size(words) - i) / F.size(words)))
 
-    A short name (one or two characters) of one side emits itself under that
-    side's containment prefix; the other side emits all its one- and
-    two-character substrings under the same prefix. Only that pairing meets,
-    so long names never pair through these keys.
-    """
-    toks = F.transform(name_tokens(norm), lambda t: F.concat(F.lit("t:"), t))
-    grams = F.transform(F.array_union(trigrams(norm), trigrams(token_string(norm))),
-                        lambda g: F.concat(F.lit("g:"), g))
-    own, other = ("n:", "c:") if side == "name" else ("c:", "n:")
-    short_self = F.when(F.length(norm) <= 2, F.array(F.concat(F.lit(own), norm))).otherwise(
-        F.array().cast("array<string>"))
-    inside = F.transform(short_substrings(norm), lambda x: F.concat(F.lit(other), x))
-    return F.array_union(F.array_union(toks, grams), F.array_union(short_self, inside))
 
+def _own_if_short(norm: Column) -> Column:
+    return F.when(F.length(norm) <= 2, F.array(norm)).otherwise(F.array().cast("array<string>"))
 
-def _pick_best(scored: DataFrame) -> DataFrame:
-    """Highest score per name; ties to the smaller normalised candidate, then raw text."""
-    best = F.min(F.struct((-F.col("score")).alias("neg"), F.col("cand_norm"), F.col("cand"))).alias("b")
-    return scored.groupBy("name").agg(best).select(
-        "name", F.col("b.cand").alias("cand"), (-F.col("b.neg")).cast("int").alias("score"))
 
+def _edit_keys(kind: str, length: Column, weight: int, exact: bool) -> Column:
+    """Keys that find every candidate whose edit distance allows ``goal``: trigrams, or lengths if there are too few."""
+    goal, parts = F.least("goal", F.lit(weight)), F.col(kind)
+    longest = F.floor(F.lit(weight) * length / goal)
+    edits = F.floor(longest * (F.lit(weight) - goal) / F.lit(weight)).cast("int")
 
-def _score_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("score", similarity(F.col("name_norm"), F.col("cand_norm")))
+    def apart(start: int) -> Column:
+        rarest = F.slice(F.filter(parts, lambda p: p.pos % 3 == start), F.lit(1), edits + 1)
+        return F.struct(F.aggregate(rarest, F.lit(0).cast("long"), lambda total, p: total + p.n_holders).alias("cost"),
+                        rarest.part.alias("texts"))
+
+    enough = F.filter(F.array(*map(apart, range(3))), lambda choice: F.size(choice.texts) > edits)
+    shortest = F.ceil(goal * length / F.lit(weight))
+    lengths = F.sequence(shortest, F.greatest(shortest, F.least(longest, F.col("max_length"))))
+    rest = _keys(kind + "_length", lengths) if exact else _keys(kind, parts.part)
+    return F.when(F.col("goal") > weight, F.array().cast(_KEYS)).otherwise(
+        F.coalesce(_keys(kind, F.array_min(enough).texts), rest))
+
+
+def _name_keys(norm: Column, exact: bool) -> Column:
+    shared = F.concat(
+        _word_keys("word"), _keys("rare_word", F.col("word.part")),
+        _keys("name", F.slice(F.col("name.part"), 1, 1)), _keys("rare_name", F.col("name.part")),
+        _keys("short_name", _own_if_short(norm)), _keys("short_candidate", short_substrings(norm)))
+    return F.concat(
+        _edit_keys("name", F.length(norm), NAME_WEIGHT, exact),
+        _edit_keys("tokens", F.length(token_string(norm)), TOKENS_WEIGHT, exact),
+        F.when(F.col("goal") <= WORDS_WEIGHT, F.filter(shared, lambda k: k.reach >= F.col("goal"))
+               ).otherwise(F.array().cast(_KEYS)))
+
+
+def _candidate_keys(norm: Column) -> Column:
+    return F.concat(
+        _keys("name", F.col("name.part")), _keys("tokens", F.col("tokens.part")),
+        _keys("word", F.col("word.part")), _word_keys("rare_word"),
+        _keys("rare_name", F.slice(F.col("name.part"), 1, 1)),
+        _keys("short_candidate", _own_if_short(norm)), _keys("short_name", short_substrings(norm)),
+        _keys("name_length", F.array(F.length(norm))), _keys("tokens_length", F.array(F.length(token_string(norm)))))
+
+
+def pairs_to_score(names: DataFrame, candidates: DataFrame, exact: bool = True) -> DataFrame:
+    """Pairs (``name_norm``, ``cand_norm``) that may score at least as much as the name's best so far, ``found``.
+
+    ``found`` holds the score, negated, and the candidate. A name without such pairs has one row without ``cand_norm``.
+    """
+    n, c = names.select("name_norm").distinct(), candidates.select("cand_norm").distinct()
+    length = F.length("cand_norm")
+    holders = c.select("cand_norm", F.inline(_parts(F.col("cand_norm")))).groupBy("kind", "part").agg(
+        F.count(F.lit(1)).alias("n_holders"),
+        F.min(F.struct(length.alias("length"), F.col("cand_norm").alias("text"))).alias("shortest"))
+    name = F.col("name_norm")
+    ranked = (_ranked(n, "name_norm", holders)
+              .withColumn("max_length", c.agg(F.max(length)).scalar())
+              .withColumn("near", F.array_append("near", c.agg(F.min("cand_norm")).scalar())))
+    found = F.array_min(F.transform("near", lambda near: F.struct(
+        (-similarity(name, near)).alias("neg"), near.alias("cand_norm"))))
+    wanted = (ranked.withColumn("found", found)
+              .withColumn("goal", F.greatest(-F.col("found.neg"), F.lit(1)))
+              .select("name_norm", "found", "goal", F.explode(_name_keys(name, exact).key).alias("key")))
+    offered = _ranked(c, "cand_norm", holders).select("cand_norm", F.inline(_candidate_keys(F.col("cand_norm"))))
+    reaches = (wanted.key == offered.key) & (wanted.goal <= offered.reach)
+    return wanted.join(offered, reaches, "left").select("name_norm", "found", "cand_norm").distinct()
 
 
 def best_matches(names: DataFrame, candidates: DataFrame, name_col: str, cand_col: str,
                  exact: bool = True) -> DataFrame:
     """Best candidate and score for every name with a non-empty normalised form.
 
-    Returns columns ``name_col``, ``cand_col`` and ``match_score``.
+    Returns columns ``name_col``, ``cand_col`` and ``match_score``. Ties go to the smaller normalised candidate, then to
+    the smaller raw text. Without candidates there are no rows.
     """
     n = _normalised(names, name_col, "name")
     c = _normalised(candidates, cand_col, "cand")
-    n_keys = n.select("name", "name_norm", F.explode(_keys(F.col("name_norm"), "name")).alias("key"))
-    c_keys = c.select("cand", "cand_norm", F.explode(_keys(F.col("cand_norm"), "cand")).alias("key"))
-    pairs = n_keys.join(c_keys, "key", "inner").select("name", "name_norm", "cand", "cand_norm").distinct()
-    best = _pick_best(_score_pairs(pairs))
-    if exact:
-        best = _exact_rest(n, c, best)
-    return best.select(F.col("name").alias(name_col), F.col("cand").alias(cand_col),
-                       F.col("score").alias("match_score"))
-
-
-def _lengths(norm: str) -> F.Column:
-    """Rows (kind, len) with the length of the name and that of its token string."""
-    return F.explode(F.create_map(F.lit("name"), F.length(norm), F.lit("tokens"), F.length(token_string(F.col(norm))))
-                     ).alias("kind", "len")
-
-
-def _exact_rest(n: DataFrame, c: DataFrame, blocked: DataFrame) -> DataFrame:
-    """Re-score names whose blocked best does not exceed the bound for unblocked pairs.
-
-    A candidate can reach score s only if floor(100 * shorter / longer) >= s
-    for the lengths of the names or for those of their token strings, which
-    leave repeated words out: the edit distance is at least the length
-    difference and the other components are zero for unblocked pairs. Each such
-    name is joined on the candidate lengths of both kinds that pass this test.
-    """
-    rest = (n.join(blocked.select("name", "score"), "name", "left")
-            .filter(F.col("score").isNull() | (F.col("score") <= F.lit(UNBLOCKED_SCORE_BOUND))))
-    c_len = c.select("cand", "cand_norm", _lengths("cand_norm"))
-    max_len = c_len.agg(F.max("len")).scalar()
-    lengths = rest.withColumn("_max_len", max_len).select(
-        "name", "name_norm", "score", "_max_len", _lengths("name_norm")).select(
-        "name", "name_norm", "kind", F.coalesce("score", F.lit(0)).alias("floor_score"), F.col("len").alias("own"),
-        F.explode(F.sequence(F.lit(1), F.greatest(F.col("_max_len"), F.lit(1)))).alias("len"))
-    ratio = F.floor(F.lit(100) * F.least("own", "len") / F.greatest("own", "len"))
-    lengths = lengths.filter(ratio >= F.col("floor_score")).drop("floor_score", "own")
-    pairs = lengths.join(c_len, ["kind", "len"], "inner").select("name", "name_norm", "cand", "cand_norm").distinct()
-    rescored = _pick_best(_score_pairs(pairs))
-    both = blocked.unionByName(rescored).join(c.select("cand", "cand_norm"), "cand", "inner")
-    best = F.min(F.struct((-F.col("score")).alias("neg"), F.col("cand_norm"), F.col("cand"))).alias("b")
-    return both.groupBy("name").agg(best).select(
-        "name", F.col("b.cand").alias("cand"), (-F.col("b.neg")).cast("int").alias("score"))
+    scored = F.when(F.col("cand_norm").isNotNull(), F.struct(
+        (-similarity(F.col("name_norm"), F.col("cand_norm"))).alias("neg"), F.col("cand_norm")))
+    best = pairs_to_score(n, c, exact).groupBy("name_norm").agg(
+        F.least(F.min(scored), F.min("found")).alias("best")).select(
+        "name_norm", "best.cand_norm", (-F.col("best.neg")).alias("match_score"))
+    return (n.join(best, "name_norm").join(c.groupBy("cand_norm").agg(F.min("cand").alias("cand")), "cand_norm")
+            .select(F.col("name").alias(name_col), F.col("cand").alias(cand_col), "match_score"))
 
 
 def name_similarity(linked_registry: DataFrame) -> DataFrame:
