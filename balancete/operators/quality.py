@@ -20,6 +20,7 @@ from balancete.operators.statements import (
     current_lines,
     mean_amount,
 )
+from balancete.session import reliable_checkpoint
 
 LINE_COLUMNS = ["CNPJ_CIA", "DT_REFER", "VERSAO", "DENOM_CIA", "CD_CVM", "ORDEM_EXERC",
                 "DT_FIM_EXERC", "CD_CONTA", "DS_CONTA", "VL_CONTA", "source_file", "received_at"]
@@ -58,7 +59,7 @@ def account_coverage(lines: DataFrame) -> DataFrame:
         F.sum("has_value").cast("bigint").alias("reporting"))
     # One row per statement date: a calendar-bounded table.
     filers = cur.groupBy("DT_REFER").agg(F.count_distinct("CD_CVM").alias("filers"))
-    return coverage.join(F.broadcast(filers), "DT_REFER", "inner").select(
+    return coverage.join(filers, "DT_REFER", "inner").select(
         "DT_REFER", "CD_CONTA", "reporting", "filers",
         (F.col("reporting") / F.col("filers")).cast("double").alias("share"))
 
@@ -76,10 +77,12 @@ def statement_dates(cur: DataFrame) -> DataFrame:
 
 
 def layout_changes(lines: DataFrame) -> DataFrame:
-    """Codes entering or leaving the filed layout from one statement date to the next."""
-    cur = current_lines(lines)
-    layout = cur.select("DT_REFER", "CD_CONTA").distinct()
-    steps = F.broadcast(statement_dates(cur).filter(F.col("previous_date").isNotNull()))
+    """Codes entering or leaving the filed layout from one statement date to the next.
+
+    The lines are read once, for the codes of every date; all comparisons are made on that small table.
+    """
+    layout = reliable_checkpoint(current_lines(lines).select("DT_REFER", "CD_CONTA").distinct())
+    steps = statement_dates(layout).filter(F.col("previous_date").isNotNull())
     earlier = layout.select(F.col("DT_REFER").alias("previous_date"), "CD_CONTA")
     added = (layout.join(steps, "DT_REFER", "inner")
              .join(earlier, ["previous_date", "CD_CONTA"], "left_anti")

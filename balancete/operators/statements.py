@@ -22,10 +22,6 @@ from balancete.session import reliable_checkpoint
 CURRENT_PERIOD = "ÚLTIMO"
 PRIOR_PERIOD = "PENÚLTIMO"
 
-# Largest list of layout codes turned into an IN filter on the scan; a larger
-# layout is applied with a shuffle semi-join instead.
-MAX_INLINE_CODES = 20000
-
 
 def current_lines(lines: DataFrame) -> DataFrame:
     """Lines of the current year: ORDEM_EXERC exactly "ÚLTIMO" (accent-sensitive)."""
@@ -58,52 +54,34 @@ def at_latest_date(lines: DataFrame) -> DataFrame:
 
 def latest_layout(lines: DataFrame) -> DataFrame:
     """Account codes present at the latest date across all companies, whatever the amount."""
-    return at_latest_date(lines).select("CD_CONTA").distinct()
+    return _last_filed(lines, ["CD_CONTA"])
 
 
-def latest_layout_pairs(lines: DataFrame) -> DataFrame:
-    """Distinct (code, label) pairs at the latest date; a null label is a pair of its own.
+def _last_filed(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """The distinct ``keys`` of the lines at the latest date.
 
-    A pair is at the latest date exactly when its own last date is the overall
-    latest, so one aggregate per pair (a chart of accounts, aggregated
-    map-side) and a scalar subquery over that small result find the layout;
-    the subquery reuses the aggregate's shuffle instead of scanning again.
+    Keys are at the latest date exactly when their own last date is the overall
+    latest, so one aggregate per key (a chart of accounts, aggregated map-side)
+    and a scalar subquery over that small result find them; the subquery reuses
+    the aggregate's shuffle instead of scanning again.
     """
-    per_pair = lines.groupBy("CD_CONTA", "DS_CONTA").agg(F.max("DT_REFER").alias("_last"))
-    latest = per_pair.agg(F.max("_last")).scalar()
-    return per_pair.filter(F.col("_last") == latest).select("CD_CONTA", "DS_CONTA")
+    per_key = lines.groupBy(*keys).agg(F.max("DT_REFER").alias("_last"))
+    latest = per_key.agg(F.max("_last")).scalar()
+    return per_key.filter(F.col("_last") == latest).select(*keys)
+
 
+def latest_layout_pairs(lines: DataFrame) -> DataFrame:
+    """Distinct (code, label) pairs at the latest date; a null label is a pair of its own."""
+    return _last_filed(lines, ["CD_CONTA", "DS_CONTA"])
 
-def latest_layout_codes(lines: DataFrame, max_inline: int = MAX_INLINE_CODES) -> list[str] | None:
-    """The codes present at the latest date, found with one aggregate over the lines.
 
-    Each code's last date is aggregated map-side to one row per code (a chart
-    of accounts, not data volume); the codes whose last date is the overall
-    latest date form the layout. None when there are more than
-    ``max_inline`` codes, for the caller to use a join instead.
-    """
-    last = [tuple(r) for r in lines.groupBy("CD_CONTA").agg(F.max("DT_REFER").alias("last"))
-            .limit(max_inline + 1).collect()]
-    if len(last) > max_inline:
-        return None
-    latest = max((d for _, d in last if d is not None), default=None)
-    return sorted(c for c, d in last if c is not None and d is not None and d == latest)
-
-
-def restrict_to_codes(lines: DataFrame, codes: DataFrame, max_inline: int = MAX_INLINE_CODES) -> DataFrame:
-    """Keep lines whose CD_CONTA is in ``codes``.
-
-    The code list of a layout is a chart of accounts, not data volume, so it is
-    normally small: it is fetched (at most ``max_inline + 1`` values) and
-    applied as an IN filter that runs inside the scan stage. When the bound is
-    exceeded the filter becomes a semi-join, which adaptive execution plans
-    as a broadcast or a shuffle join from the measured size.
+def restrict_to_codes(cells: DataFrame, codes: DataFrame) -> DataFrame:
+    """Keep cells whose CD_CONTA is in ``codes``.
+
+    Used on aggregated cells, not on lines: when their aggregation ends, the far smaller one of the codes has ended too, so
+    adaptive execution knows the codes' size and broadcasts them, or shuffles the cells if there are too many.
     """
-    fetched = [r[0] for r in codes.limit(max_inline + 1).collect()]
-    if len(fetched) <= max_inline:
-        values = [c for c in fetched if c is not None]
-        return lines.filter(F.col("CD_CONTA").isin(values))
-    return lines.join(codes.select("CD_CONTA"), "CD_CONTA", "left_semi").select(*lines.columns)
+    return cells.join(codes, "CD_CONTA", "left_semi").select(*cells.columns)
 
 
 def mean_amount(col: str = "VL_CONTA") -> Column:
@@ -127,10 +105,7 @@ def panel_cells(lines: DataFrame, length: int = 4) -> DataFrame:
     """
     kept = depth_filter(current_lines(lines), length).select("DT_REFER", "CD_CVM", "CD_CONTA", "VL_CONTA")
     keys = ["DT_REFER", "CD_CVM"]
-    codes = latest_layout_codes(kept)
-    if codes is None:
-        return account_cells(restrict_to_codes(kept, latest_layout(kept)).dropna(subset=keys), keys)
-    return account_cells(kept.filter(F.col("CD_CONTA").isin(codes)).dropna(subset=keys), keys)
+    return restrict_to_codes(account_cells(kept.dropna(subset=keys), keys), latest_layout(kept))
 
 
 def cells_to_map(cells: DataFrame, keys: list[str]) -> DataFrame:
@@ -267,10 +242,9 @@ def tidy_statement(lines: DataFrame, kind: str = "bpa") -> tuple[DataFrame, Data
     kept = current_lines(kind_lines(lines, kind)).select(
         "DT_REFER", "DENOM_CIA", "CD_CVM", "CD_CONTA", "DS_CONTA", "VL_CONTA")
     layout = latest_layout_pairs(kept)
-    named = kept.dropna(subset=["DT_REFER", "DENOM_CIA", "CD_CVM"])
-    cells = account_cells(restrict_to_codes(named, layout.select("CD_CONTA").distinct()),
-                          ["DT_REFER", "DENOM_CIA", "CD_CVM"])
-    return cells_to_map(cells, ["DT_REFER", "DENOM_CIA", "CD_CVM"]), layout
+    keys = ["DT_REFER", "DENOM_CIA", "CD_CVM"]
+    cells = restrict_to_codes(account_cells(kept.dropna(subset=keys), keys), layout.select("CD_CONTA"))
+    return cells_to_map(cells, keys), layout
 
 
 def company_statement_history(lines: DataFrame, cd_cvm: int, kind: str) -> DataFrame:
