@@ -9,7 +9,7 @@ lines is never sorted inside a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balancete.operators.statements import (
@@ -119,18 +119,38 @@ def stopped_filers(lines: DataFrame, registry: DataFrame) -> DataFrame:
     return last.join(status, "CD_CVM", "left").select("CD_CVM", "last_date", "SIT")
 
 
+def _possible_members(rows: DataFrame, hashes: DataFrame, hashed: Column) -> DataFrame:
+    """The rows whose 64-bit hash is in ``hashes``, a single column, and a few others; no row is shuffled.
+
+    Each hash sets one of 2**26 bits, which are broadcast as at most 2**14 rows of 64 words, 8 MB however many hashes
+    there are. Rows that share a bit with a hash stay too, so the caller has to settle them.
+    """
+    of = F.col(hashes.columns[0])
+    bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(h, 38).bitwiseAND(63).cast("int"))
+    word = lambda h: F.shiftrightunsigned(h, 44).bitwiseAND(63).cast("int")
+    words = hashes.groupBy(F.shiftrightunsigned(of, 50).alias("_block"), word(of).alias("_word")).agg(F.bit_or(bit(of)).alias("_bits"))
+    blocks = (words.groupBy("_block").agg(F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_set"))
+              .select("_block", F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.coalesce(
+                  F.try_element_at("_set", i), F.lit(0).cast("long"))).alias("_words")))
+    rows = rows.withColumn("_hash", hashed)
+    found = rows.join(F.broadcast(blocks), F.shiftrightunsigned("_hash", 50) == F.col("_block"))
+    return found.filter(F.get("_words", word(F.col("_hash"))).bitwiseAND(bit(F.col("_hash"))) != 0).drop("_hash", "_block", "_words")
+
+
 def exact_duplicate_lines(lines: DataFrame) -> DataFrame:
     """Groups of rows equal in all twelve columns (null equal to null) that occur twice or more.
 
     Rows are first counted by a 64-bit hash of all columns, which shuffles
-    eight bytes per row; only rows whose hash occurs twice or more are then
-    grouped by their full values, which also settles hash collisions.
+    eight bytes per row; nearly all hashes are distinct, so they are counted
+    only after the shuffle. Only rows whose hash may occur twice or more are
+    shuffled whole and grouped by their full values, which also settles
+    shared hashes.
     """
     row_hash = F.xxhash64(*LINE_COLUMNS)
-    repeated = (lines.select(row_hash.alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = (lines.select(row_hash.alias("_h")).repartition("_h").groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
                 .filter(F.col("_n") >= 2).select("_h"))
-    candidates = lines.withColumn("_h", row_hash).join(repeated, "_h", "left_semi")
-    return (candidates.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return (_possible_members(lines, repeated, row_hash)
+            .groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") >= 2))
 
 

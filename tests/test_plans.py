@@ -40,3 +40,17 @@ def test_ratio_panel_stays_in_the_jvm_with_pruned_scans(spark, sf_small):
     assert schemas
     for schema in schemas:
         assert not any(col in schema for col in ("source_file", "DS_CONTA", "DENOM_CIA", "received_at")), schema
+
+
+def test_only_possible_duplicates_are_shuffled_whole(spark, sf_tiny):
+    """However many lines repeat, the others must not move with all their columns."""
+    limits = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name in limits:
+            spark.conf.set(name, "-1")
+        plan = _plan(statements.exact_duplicate_lines(spark, sf_tiny))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert "SortMergeJoin" not in plan, plan
