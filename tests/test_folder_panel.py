@@ -40,6 +40,20 @@ def test_loose_files_give_the_panel_of_their_lines(spark, tmp_path):
     assert {r.CD_CVM for r in only} == {10, 11}
 
 
+def test_loose_files_are_streamed_not_held_whole(spark, tmp_path):
+    """No file's content becomes a single row or goes to Python, and text comes back as written with either line end."""
+    breaks = 'a\r\n\r\nb\nc;"d"'
+    for end in ("\n", "\r\n"):
+        rows = [["CD_CONTA", "DS_CONTA"], ["1", '"' + breaks.replace('"', '""') + '"'], ["2", '"é"'], ["3", ""], ["4", '""']]
+        text = end.join(";".join(row) for row in rows) + end
+        (tmp_path / f"100% a+b [{len(end)}].csv").write_bytes(text.encode("latin-1"))
+    loaded, _ = arch.file_load(landed_files(spark, str(tmp_path), "*.csv"))
+    plan = loaded._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan csv" in plan and "binaryFile" not in plan and "MapInArrow" not in plan and "Window" not in plan, plan
+    assert sorted((r.member, r.CD_CONTA, r.DS_CONTA) for r in loaded.collect()) == [
+        (f"100% a+b [{n}].csv", code, label) for n in (1, 2) for code, label in (("1", breaks), ("2", "é"), ("3", None), ("4", None))]
+
+
 def test_statement_of_one_kind_from_archives(spark, tmp_path):
     files = archive_rows()
     write_files(tmp_path / "landing", files)
