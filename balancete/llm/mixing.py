@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from balancete.llm.text import WORD, bucket_bits, running_total, stored
@@ -42,6 +45,11 @@ def source_targets(sizes: DataFrame) -> DataFrame:
                        F.least("limit", F.coalesce(level * F.col("weight"), F.col("limit"))).alias("target"))
 
 
+def _queue_order(key: str, size: str) -> Column:
+    """A seeded random number that orders a source's documents in its queue, read as unsigned."""
+    return F.xxhash64(F.lit("mixing order"), key, size)
+
+
 def mix_sources(docs: DataFrame, size: str = "size", source: str = "source", key: str = "doc_id") -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies``: how often the mix takes each document (0 to ``MAX_PASSES``).
 
@@ -55,8 +63,7 @@ def mix_sources(docs: DataFrame, size: str = "size", source: str = "source", key
     limits = reliable_checkpoint(source_targets(docs.select(F.col(source).alias("source"), F.col(size).alias("size"))))
     limits = limits.withColumnRenamed("source", "_source")
     rows = docs.count()
-    queue = running_total(docs, bucket_bits(rows), F.xxhash64(F.lit("mixing order"), key, size), F.col(size), "_queued",
-                          [source], [key])
+    queue = running_total(docs, bucket_bits(rows), _queue_order(key, size), F.col(size), "_queued", [source], [key])
     queue = queue.join(limits, F.col(source).eqNullSafe(F.col("_source"))).drop("_source")
     finish = [(F.col("_queued") + F.col("source_size") * p) / F.col("target") for p in range(MAX_PASSES)]
     queue = queue.withColumn("_finish", F.when((F.col(size) > 0) & (F.col("target") > 0), F.array(*finish)))
@@ -95,17 +102,39 @@ def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                      (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def _place() -> Column:
+    """Where a row (doc_id, size) stands in its source's queue, as a value that sorts like it; null without words."""
+    order = _queue_order("doc_id", "size").bitwiseXOR(F.lit(-2**63))
+    return F.when(F.col("size") > 0, F.struct(order.alias("order"), F.col("doc_id").alias("id")))
+
+
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it is taken, with the columns of ``docs``.
 
-    The mix is worked out on rows without texts. Rows that are alike in every column count as one document that is
+    The mix is worked out on rows without texts. Each pass takes a source's queue up to some place, so these few places
+    tell how often a document is taken and the texts stay where they are. Only rows that share such a last place with
+    rows left out are looked up one by one; there, rows that are alike in every column count as one document that is
     taken as often as all of them together.
     """
-    row = F.xxhash64(*docs.columns)
-    sizes = reliable_checkpoint(docs.select("doc_id", "source", word_count().alias("size"), row.alias("row")))
-    taken = mix_sources(sizes).groupBy(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).agg(
-        F.sum("copies").cast("int").alias("_copies"), F.count("*").alias("_rows"))
-    taken = stored(taken.filter("_copies > 0"), "taken-documents")
-    found = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")) & (row == F.col("_row")))
-    found = found.filter("_rows = 1").unionByName(found.filter("_rows > 1").dropDuplicates(["_id", "_row"]))
-    return found.select(F.explode(F.array_repeat(F.lit(1), F.col("_copies"))), *[F.col(c) for c in docs.columns]).drop("col")
+    row = F.xxhash64(*docs.columns).alias("row")
+    sizes = reliable_checkpoint(docs.select("doc_id", "source", word_count().alias("size"), row))
+    queue = reliable_checkpoint(mix_sources(sizes).select("doc_id", "source", "row", "copies", _place().alias("place")))
+    passes = range(1, MAX_PASSES + 1)
+    ends = stored(queue.groupBy(F.col("source").alias("of")).agg(
+        *[F.max(F.when(F.col("copies") >= p, F.col("place"))).alias(f"last{p}") for p in passes],
+        *[F.min(F.when(F.col("copies") < p, F.col("place"))).alias(f"next{p}") for p in passes]), "mix-ends")
+    copies = sum((F.when(F.col("place") <= F.col(f"last{p}"), 1).otherwise(0) for p in passes), F.lit(0))
+    torn = reduce(or_, [F.coalesce((F.col("place") == F.col(f"last{p}")) & (F.col("place") == F.col(f"next{p}")), F.lit(False))
+                        for p in passes])
+    whole = F.struct(*docs.columns).alias("whole")
+    rows = docs.select("doc_id", "source", word_count().alias("size"), row, whole)
+    rows = rows.select("doc_id", "source", "row", "whole", _place().alias("place"))
+    placed = lambda table: table.join(ends, F.col("source").eqNullSafe(F.col("of")))
+    taken = placed(rows).filter(~torn).select("whole", copies.alias("copies"))
+    if not ends.filter(reduce(or_, [F.col(f"last{p}") == F.col(f"next{p}") for p in passes])).isEmpty():
+        shared = placed(queue).filter(torn).groupBy(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).agg(
+            F.sum("copies").cast("int").alias("copies"))
+        some = placed(rows).filter(torn).dropDuplicates(["doc_id", "row"]).join(
+            shared, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("row") == F.col("_row")))
+        taken = taken.union(some.select("whole", "copies"))
+    return taken.select("whole", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("whole.*")

@@ -84,9 +84,10 @@ def _full_sets(met: DataFrame, nodes: DataFrame, docs: DataFrame, width: int) ->
     return reliable_checkpoint(texts.select("node", full_set("text").alias("runs")))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose full shingle sets are alike enough."""
+def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, threshold: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose full shingle sets are alike enough; only their sets are built and moved."""
     pairs = stored(pairs, "candidate-pairs")
+    sets = _full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), nodes, docs, width)
     left = sets.select(F.col("node").alias("a"), F.col("runs").alias("left"))
     right = sets.join(pairs.select(F.col("b").alias("node")), "node", "left_semi").select(F.col("node").alias("b"), F.col("runs").alias("right"))
     both = pairs.join(left, "a").join(right, "b").withColumn("shared", F.size(F.array_intersect("left", "right")))
@@ -104,13 +105,13 @@ def _may_link(left: str, right: str, threshold: int) -> Column:
     return ((100 * F.least(n, m) >= threshold * F.greatest(n, m)) & ((100 + threshold) * apart <= (100 - threshold) * (n + m)))
 
 
-def _pairs_apart(met: DataFrame, nodes: DataFrame, roots: DataFrame, entries: int, threshold: int) -> DataFrame:
-    """Pairs (a, b) of nodes that share a table key, are in different components so far and may yet be linked.
+def _pairs_apart(crowd: DataFrame, nodes: DataFrame, roots: DataFrame, entries: int, threshold: int) -> DataFrame:
+    """Pairs (a, b) of nodes in ``crowd`` that share a table key, are in different components so far and may yet be linked.
 
     Sharing a key means agreeing in an entry of each collection, so it is enough to meet on the first collection's
     entries; a pair is taken only at the first of these on which it agrees.
     """
-    members = nodes.join(met, "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = nodes.join(crowd, "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     members = members.select("node", "root", "size", "parity", "entries", F.posexplode(F.slice("entries", 1, entries)).alias("at", "entry"))
     side = lambda s: members.select(*[F.col(c).alias(f"{s}_{c}") for c in members.columns])
     agree = F.zip_with("a_entries", "b_entries", lambda x, y: x == y)
@@ -127,7 +128,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
     component's id is the least ``doc_id`` that links lead to; ``root`` tells components apart even if ids repeat. Two small collections of MinHash entries are combined
     pair by pair into table keys, so n entries make n * n / 4 tables. Documents with equal sets count as one node.
     Within each table key, nodes are first compared with the least one only. After that, only pairs that are still in
-    different components are compared, so a large group of copies never expands into all its pairs. Every link is
+    different components are compared, so a large group of copies never expands into all its pairs; keys that only two
+    nodes share, as unlike texts do by chance, are settled by then. Every link is
     confirmed on the full sets. Rows without words (null texts included) are linked with nothing; a null ``doc_id``
     never names a component unless all its rows have none; an empty table gives an empty result.
     """
@@ -140,15 +142,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
     tables = [F.xxhash64(F.lit(i * entries + j), F.col("entries")[i], F.col("entries")[entries + j])
               for i in range(entries) for j in range(entries)]
     keys = nodes.select("node", F.explode(F.array(*tables)).alias("key"))
-    hubs = keys.withColumn("hub", F.min("node").over(Window.partitionBy("key"))).filter("hub != node")
-    hubs = reliable_checkpoint(hubs.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
+    same_key = Window.partitionBy("key")
+    hubs = keys.withColumns({"hub": F.min("node").over(same_key), "others": F.count("*").over(same_key) - 1}).filter("hub != node")
+    hubs = reliable_checkpoint(hubs.groupBy(F.col("hub").alias("a"), F.col("node").alias("b")).agg(F.max("others").alias("others")))
     about = lambda side: nodes.select(F.col("node").alias(side), F.col("size").alias(f"{side}_size"), F.col("parity").alias(f"{side}_parity"))
     near = hubs.join(about("a"), "a").join(about("b"), "b").filter(_may_link("a", "b", threshold)).select("a", "b")
-    met = hubs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = _full_sets(met, nodes, docs, width)
-    links = _linked(near, sets, threshold)
-    apart = _pairs_apart(met, nodes, components(links), entries, threshold)
-    roots = components(links.union(_linked(apart, sets, threshold)))
+    links = _linked(near, nodes, docs, width, threshold)
+    crowd = hubs.filter("others > 1").select(F.col("b").alias("node")).distinct()
+    apart = _pairs_apart(crowd, nodes, components(links), entries, threshold)
+    roots = components(links.union(_linked(apart, nodes, docs, width, threshold)))
 
     named = nodes.select("node", "least_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("least_id").alias("component_id"))

@@ -304,3 +304,30 @@ def test_mixed_documents_take_what_the_mix_says(spark):
     assert mixed.columns == docs.columns
     assert {(r.doc_id, r.text): r["count"] for r in mixed.groupBy("doc_id", "text").count().collect()} == want
     assert mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_the_mix_leaves_texts_where_they_are(spark, capsys):
+    from balancete.llm.mixing import mix_sources, mixed_documents, word_count
+
+    rows = [(k, f"word{k} " * (1 + k % 50), "abc"[k % 7 % 3]) for k in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "65536")
+    try:
+        mixed = mixed_documents(docs)
+        mixed.explain()
+        assert "Exchange hashpartitioning" not in capsys.readouterr().out
+        want = {r.doc_id: r.copies for r in mix_sources(docs.withColumn("size", word_count())).filter("copies > 0").collect()}
+        assert {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_a_mix_that_ends_between_repeated_rows(spark):
+    from balancete.llm.mixing import mix_sources, mixed_documents, word_count
+
+    rows = [(key, "one two three", source) for source in ("a", "b", None) for key in (1, None) for _ in range(11)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    count = lambda table: {(r.doc_id, r.source): r.n for r in table.collect() if r.n}
+    want = count(mix_sources(docs.withColumn("size", word_count())).groupBy("doc_id", "source").agg({"copies": "sum"}).withColumnRenamed("sum(copies)", "n"))
+    assert count(mixed_documents(docs).groupBy("doc_id", "source").count().withColumnRenamed("count", "n")) == want
