op9_fertility_rules: tokenise a word once for many texts

Symptom: Quality figures took 656 CPU seconds per GB of documents on 0.51 GB, nearly all of it in Python.
Evidence: A profile showed two thirds of the time in fetching word pieces: one tokeniser call per text for its few new words, each with a fixed cost, and a Python lookup of every token.
Fix: About a million characters of neighbouring texts are tokenised together, each distinct word once, and numpy deals the pieces to the texts. The cache of 100,000 words is no longer needed.
Effect: at 0.6 GB of input CPU 698 -> 399 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 73 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6148 -> 2943 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 196 -> 68 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 348 -> 221 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 38 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -34,16 +35,17 @@ _SYMBOLS = "#*$%&|<>"
 #: Signs that belong to sentences; tokens with one of them don't count as sign tokens.
 _SENTENCE_MARKS = frozenset(".,;:!?'\"()-–—…“”‘’«»¿¡、。，．！？：；・।॥؟،؛「」『』（）")
 _SPACE = " \t\n\v\f\r"
-_CACHED_WORDS = 100_000
+#: Texts are tokenised together until they have this many characters: enough for words to recur, yet soon let go again.
+_BLOCK_CHARS = 1_000_000
 
 
 @lru_cache(maxsize=2)
-def _pieces(path: str) -> tuple[sentencepiece.SentencePieceProcessor, np.ndarray, np.ndarray, dict[bytes, list[int]]]:
-    """The tokeniser, which of its pieces stand for single bytes, which are signs, and the pieces of words seen so far."""
+def _pieces(path: str) -> tuple[sentencepiece.SentencePieceProcessor, np.ndarray, np.ndarray]:
+    """The tokeniser, which of its pieces stand for single bytes, and which are signs."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     ids = range(model.get_piece_size())
     return (model, np.array([model.is_byte(i) for i in ids]),
-            np.array([not (model.is_byte(i) or model.is_control(i)) and _is_sign(model.id_to_piece(i)) for i in ids]), {})
+            np.array([not (model.is_byte(i) or model.is_control(i)) and _is_sign(model.id_to_piece(i)) for i in ids]))
 
 
 def _is_sign(piece: str) -> bool:
@@ -52,15 +54,22 @@ def _is_sign(piece: str) -> bool:
     return bool(signs) and _SENTENCE_MARKS.isdisjoint(signs) and all(unicodedata.category(c)[0] in "PS" for c in signs)
 
 
-def _word_pieces(words: list[bytes], path: str) -> np.ndarray:
-    """Piece ids of all words in order; each word is tokenised by itself."""
-    model, _, _, known = _pieces(path)
-    if missing := [w for w in set(words) if w not in known]:
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-            missing = list(set(words))
-        known.update(zip(missing, model.encode([w.decode("utf-8") for w in missing], num_threads=1), strict=True))
-    return np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32)
+def _tokenised(words: Iterable[bytes], path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The piece ids of all words in a row, and how many each word has; each is tokenised by itself."""
+    pieces = _pieces(path)[0].encode([w.decode("utf-8") for w in words], num_threads=1)
+    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    return np.fromiter(chain.from_iterable(pieces), np.int32, lengths.sum()), lengths
+
+
+def _word_pieces(texts: list[list[bytes]], path: str) -> Iterator[np.ndarray]:
+    """For each text, given as its words, their piece ids in order; a word is tokenised once for all texts."""
+    ends = np.cumsum([len(words) for words in texts])
+    codes, distinct = pd.factorize(np.fromiter(chain.from_iterable(texts), object, ends[-1]))
+    ids, lengths = _tokenised(distinct, path)
+    starts = np.cumsum(lengths) - lengths
+    for words in np.split(codes, ends[:-1]):
+        n = lengths[words]
+        yield ids[np.repeat(starts[words] - np.cumsum(n) + n, n) + np.arange(n.sum())]
 
 
 def repeated_window_words(words: list[bytes], width: int = 5) -> int:
@@ -92,19 +101,36 @@ def _duplicate_lines(text: str) -> int:
     return len(full) - len(set(full))
 
 
-def measure(text: str | None, path: str) -> tuple:
-    """The figures of ``REPORT`` for one text."""
-    raw = text_bytes(text)
-    text = text or ""
-    words = raw.split()
-    word_chars = len(text) - sum(map(text.count, _SPACE))
+def _blocks(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """Neighbouring texts, cut after the one that brings a block to ``_BLOCK_CHARS``."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text)
+        size += len(text or "")
+        if size >= _BLOCK_CHARS:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
+def measure(texts: Iterable[str | None], path: str) -> Iterator[tuple]:
+    """The figures of ``REPORT`` for each text."""
+    for block in _blocks(texts):
+        words = [text_bytes(text).split() for text in block]
+        for text, own, ids in zip(block, words, _word_pieces(words, path), strict=True):
+            yield _figures(text or "", own, ids, path)
+
+
+def _figures(text: str, words: list[bytes], ids: np.ndarray, path: str) -> tuple:
+    spaces = sum(map(text.count, _SPACE))
+    word_chars = len(text) - spaces
     counts = (len(words), word_chars, sum(map(text.count, _SYMBOLS)), _duplicate_lines(text), repeated_window_words(words))
     if not words:
         return (*counts, "latin", None, None, None, 0, None)
-    ids = _word_pieces(words, path)
-    _, is_byte, is_sign, _ = _pieces(path)
+    _, is_byte, is_sign = _pieces(path)
     share = np.unique(ids, return_counts=True)[1] / len(ids)
-    ascii_or_latin = len(raw) - word_chars < 0.6 * len(text) + sum(map(text.count, _SPACE))
+    ascii_or_latin = len(text_bytes(text)) - word_chars < 0.6 * len(text) + spaces
     return (*counts, "latin" if ascii_or_latin else "other", word_chars / len(ids), float(is_byte[ids].mean()),
             float(-(share * np.log2(share)).sum()), len(ids), float(is_sign[ids].mean()))
 
@@ -119,7 +145,7 @@ def quality_figures(text: str | Column, model: str | None = None) -> Column:
 
     @F.pandas_udf(REPORT)
     def figures(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([measure(t, path) for t in texts], columns=[c.split()[0] for c in REPORT.split(", ")])
+        return pd.DataFrame(list(measure(texts, path)), columns=[c.split()[0] for c in REPORT.split(", ")])
 
     return figures(text)
 

@@ -206,6 +206,32 @@ def test_quality_counts(spark, folder, texts):
     assert rows[4]["kept"] and not rows[6]["kept"] and rows[10]["base_failed"]
 
 
+def test_quality_tokenises_a_word_once_for_neighbouring_texts(monkeypatch):
+    from balancete.llm import quality
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    real = quality._pieces(path)
+    asked = []
+
+    class Counting:
+        def encode(self, words, **options):
+            asked.append(list(words))
+            return real[0].encode(words, **options)
+
+    texts = ["the river rises", None, "", " \n\t", "the río the río 🦊", "the river\xa0rises", "x" * 90 + " the river", "the river"]
+    alone = [next(quality.measure([t], path)) for t in texts]
+    for t, figures in zip(texts, alone, strict=True):
+        ids = [i for w in (t or "").encode().split() for i in real[0].encode(w.decode())]
+        share = [n / len(ids) for n in collections.Counter(ids).values()]
+        assert figures[9] == len(ids) and figures[7] == (sum(map(real[0].is_byte, ids)) / len(ids) if ids else None)
+        assert figures[8] == (pytest.approx(-sum(x * math.log2(x) for x in share)) if ids else None)
+    monkeypatch.setattr(quality, "_pieces", lambda path: (Counting(), *real[1:]))
+    monkeypatch.setattr(quality, "_BLOCK_CHARS", 100)
+    assert list(quality.measure(texts, path)) == alone
+    assert [sorted(words) for words in asked] == [
+        sorted({w.decode() for t in block for w in (t or "").encode().split()}) for block in (texts[:7], texts[7:])]
+
+
 def test_quality_tells_junk_from_clean_labelled_texts(spark, sf_small):
     from balancete.llm.quality import quality_report
 
