latest_version_lines: keep lines in place unless their version is in doubt

Symptom: 388 MB were shuffled for 60 MB of statement lines (7.3 million), growing in proportion to the table.
Evidence: 380 of the 388 MB were the lines themselves, moved with all twelve columns and sorted to be joined with the latest version of each filing.
Fix: The versions of all filings are found first. Two bit maps of at most 8 MB each, whatever the table's size, tell which lines surely belong to a latest or an older version; only lines left open are shuffled and joined. The lines are read once more for that.
Effect: at 1 GB of input CPU 541 -> 518 s, shuffle 3.95 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.29 GB, longest task 15 -> 25 s, peak JVM execution memory of a task 404 -> 73 MB; at 6 GB of input CPU 2720 -> 1692 s, shuffle 23.75 -> 1.51 GB, spill 0.14 -> 0.00 GB, read 4.02 -> 7.75 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 908 -> 436 MB; with hot keys, at 1 GB of input CPU 618 -> 529 s, shuffle 4.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.34 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 404 -> 106 MB.

@@ -119,11 +119,12 @@ def stopped_filers(lines: DataFrame, registry: DataFrame) -> DataFrame:
     return last.join(status, "CD_CVM", "left").select("CD_CVM", "last_date", "SIT")
 
 
-def _possible_members(rows: DataFrame, hashes: DataFrame, hashed: Column) -> DataFrame:
+def _possible_members(rows: DataFrame, hashes: DataFrame, hashed: Column, others: bool = False) -> DataFrame:
     """The rows whose 64-bit hash is in ``hashes``, a single column, and a few others; no row is shuffled.
 
-    Each hash sets one of 2**26 bits, which are broadcast as at most 2**14 rows of 64 words, 8 MB however many hashes
-    there are. Rows that share a bit with a hash stay too, so the caller has to settle them.
+    With ``others`` it gives the rest of the rows, whose hash surely isn't there. Each hash sets one of 2**26 bits, which
+    are broadcast as at most 2**14 rows of 64 words, 8 MB however many hashes there are. Rows that share a bit with a hash
+    count as possible members too, so the caller has to settle them.
     """
     of = F.col(hashes.columns[0])
     bit = lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(h, 38).bitwiseAND(63).cast("int"))
@@ -133,8 +134,9 @@ def _possible_members(rows: DataFrame, hashes: DataFrame, hashed: Column) -> Dat
               .select("_block", F.transform(F.sequence(F.lit(0), F.lit(63)), lambda i: F.coalesce(
                   F.try_element_at("_set", i), F.lit(0).cast("long"))).alias("_words")))
     rows = rows.withColumn("_hash", hashed)
-    found = rows.join(F.broadcast(blocks), F.shiftrightunsigned("_hash", 50) == F.col("_block"))
-    return found.filter(F.get("_words", word(F.col("_hash"))).bitwiseAND(bit(F.col("_hash"))) != 0).drop("_hash", "_block", "_words")
+    found = rows.join(F.broadcast(blocks), F.shiftrightunsigned("_hash", 50) == F.col("_block"), "left" if others else "inner")
+    is_set = F.get("_words", word(F.col("_hash"))).bitwiseAND(bit(F.col("_hash"))) != 0
+    return found.filter(~F.coalesce(is_set, F.lit(False)) if others else is_set).drop("_hash", "_block", "_words")
 
 
 def exact_duplicate_lines(lines: DataFrame) -> DataFrame:
@@ -192,10 +194,22 @@ def restatement_diff(lines: DataFrame, tolerance: float = 0.5) -> DataFrame:
 
 
 def latest_version_lines(lines: DataFrame) -> DataFrame:
-    """Lines of the latest filing version per company, date and source file."""
-    keys = ["CD_CVM", "DT_REFER", "source_file"]
-    latest = lines.groupBy(*keys).agg(F.max("VERSAO").alias("VERSAO"))
-    return lines.join(latest, keys + ["VERSAO"], "left_semi").select(*LINE_COLUMNS)
+    """Lines of the latest filing version per company, date and source file.
+
+    The versions of all filings are a small table beside the lines. Lines whose version surely isn't an older one are
+    kept where they are, and those whose version surely isn't a latest one are dropped there. Only the few lines that
+    these two tests leave open are shuffled and joined with the latest versions.
+    """
+    filing = ["CD_CVM", "DT_REFER", "source_file"]
+    version = [*filing, "VERSAO"]
+    lines = lines.select(*LINE_COLUMNS).filter(" and ".join(f"{c} is not null" for c in version))
+    versions = lines.select(*version).distinct().withColumn("_latest", F.max("VERSAO").over(Window.partitionBy(*filing)))
+    latest = versions.filter("VERSAO = _latest").select(*version)
+    hashed = F.xxhash64(*version)
+    older_hashes = versions.filter("VERSAO < _latest").select(hashed.alias("_h"))
+    kept = _possible_members(lines, older_hashes, hashed, others=True)
+    unsettled = _possible_members(_possible_members(lines, older_hashes, hashed), latest.select(hashed.alias("_h")), hashed)
+    return kept.unionByName(unsettled.join(latest, version).select(*LINE_COLUMNS))
 
 
 def late_filings(lines: DataFrame, days: int = 180) -> DataFrame:
