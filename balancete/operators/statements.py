point_in_time_panel: shuffle each line once, not once per instant

Symptom: 241 MB were shuffled for 60 MB of statement lines (7.3 million) and ten instants; every further instant added to it.
Evidence: Lines were repeated for each instant at which they count before the first aggregation (1.0 million lines became 4.7 million rows, 96 MB), and the averaged cells moved twice more, once only to be matched with the account layouts.
Fix: Lines are summed per span of instants, from the first to the last at which they count. The sums move once to build the rows, and are repeated per instant only there. The layouts are written first, so Spark knows their size and broadcasts them only if they are small.
Effect: at 1 GB of input CPU 695 -> 531 s, shuffle 2.33 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 575 -> 172 MB; at 6 GB of input CPU 3439 -> 2440 s, shuffle 15.37 -> 5.09 GB, spill 6.71 -> 0.00 GB, read 3.98 -> 3.98 GB, longest task 51 -> 19 s, peak JVM execution memory of a task 2216 -> 873 MB; with hot keys, at 1 GB of input CPU 644 -> 535 s, shuffle 2.17 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 508 -> 172 MB.

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from balancete.session import reliable_checkpoint
+from balancete.session import reliable_checkpoint, scratch_path
 
 # Period flag of current-year lines: "ÚLTIMO" spelled with a precomposed Ú
 # (U+00DA). Prior-year comparatives are flagged "PENÚLTIMO".
@@ -84,9 +84,13 @@ def restrict_to_codes(cells: DataFrame, codes: DataFrame) -> DataFrame:
     return cells.join(codes, "CD_CONTA", "left_semi").select(*cells.columns)
 
 
-def mean_amount(col: str = "VL_CONTA") -> Column:
-    """Mean of the non-null amounts as double; the decimal mean is exact before the cast."""
-    return F.avg(col).cast("double")
+def mean_amount(col: str = "VL_CONTA", counts: str | None = None) -> Column:
+    """Mean of the non-null amounts as double; the decimal mean is exact before the cast.
+
+    With ``counts``, ``col`` holds sums of amounts and ``counts`` how many went into each; the mean is the same.
+    """
+    mean = F.avg(col) if counts is None else F.sum(col).cast("decimal(38,14)") / F.sum(counts)
+    return mean.cast("double")
 
 
 def account_cells(lines: DataFrame, keys: list[str]) -> DataFrame:
@@ -260,8 +264,12 @@ def company_statement_history(lines: DataFrame, cd_cvm: int, kind: str) -> DataF
     return latest_layout_pairs(kept).join(histories, "CD_CONTA").select("CD_CONTA", "DS_CONTA", "by_date")
 
 
+def _in_order(instants: list[dt.datetime]) -> Column:
+    return F.array(*[F.lit(at) for at in sorted(set(instants))]).cast("array<timestamp>")
+
+
 def known_versions(lines: DataFrame, instants: list[dt.datetime]) -> DataFrame:
-    """The lines that counted at each of ``instants``, with the instant as ``as_of``.
+    """The lines that counted at any of ``instants``, with the array of those instants as ``as_of``.
 
     At an instant the lines received before it are known, and of those of one company, date and file only the ones of the
     greatest known version count. So a version counts from its own receipt until the first line of a greater version
@@ -272,26 +280,40 @@ def known_versions(lines: DataFrame, instants: list[dt.datetime]) -> DataFrame:
     versions = lines.groupBy(*filing, "VERSAO").agg(F.min("received_at").alias("first_at"))
     later = Window.partitionBy(*filing).orderBy(F.desc("VERSAO")).rowsBetween(Window.unboundedPreceding, -1)
     superseded = versions.withColumn("until", F.min("first_at").over(later)).drop("first_at").filter("until is not null")
-    asked = F.array(*[F.lit(at) for at in sorted(set(instants))]).cast("array<timestamp>")
-    counts = F.filter(asked, lambda at: (F.col("received_at") < at) & (F.col("until").isNull() | (F.col("until") >= at)))
-    return (lines.join(superseded, [*filing, "VERSAO"], "left").withColumn("as_of", F.explode(counts))
+    counts = F.filter(_in_order(instants), lambda at: (
+        F.col("received_at") < at) & (F.col("until").isNull() | (F.col("until") >= at)))
+    return (lines.join(superseded, [*filing, "VERSAO"], "left").withColumn("as_of", counts).filter(F.size("as_of") > 0)
             .select("as_of", *lines.columns))
 
 
 def point_in_time_panel(lines: DataFrame, instants: list[dt.datetime], length: int = 4) -> DataFrame:
     """The tidy panel as it was known at each of ``instants``, in the account layout of that time.
 
-    Each task averages its lines per instant, date, company and code before anything is shuffled. The layout is read off
-    those cells, empty ones included, since a code belongs to it whatever its amount.
+    A line counts at all instants between a first and a last one. Lines are summed and shuffled once for such a span, per
+    date, company and code, and repeated for each instant only where the panel's rows are built. The layout is read off the
+    sums, empty ones included, since a code belongs to it whatever its amount.
     """
     kept = depth_filter(current_lines(known_versions(lines.select(
         "CD_CVM", "DT_REFER", "source_file", "VERSAO", "received_at", "ORDEM_EXERC", "CD_CONTA", "VL_CONTA"), instants)), length)
+    span = [F.element_at("as_of", 1).alias("first"), F.element_at("as_of", -1).alias("last")]
+    sums = reliable_checkpoint(kept.groupBy(*span, "DT_REFER", "CD_CVM", "CD_CONTA").agg(
+        F.sum("VL_CONTA").alias("total"), F.count("VL_CONTA").alias("n")))
+    in_span = lambda at: at.between(F.col("first"), F.col("last"))
+    codes = (sums.withColumn("as_of", F.explode(F.filter(_in_order(instants), in_span)))
+             .groupBy("as_of", "CD_CONTA").agg(F.max("DT_REFER").alias("filed")))
+    layouts = (codes.withColumn("latest", F.max("filed").over(Window.partitionBy("as_of"))).filter("filed = latest")
+               .groupBy("CD_CONTA").agg(F.collect_list("as_of").alias("in_layout")))
+    # Spark knows the size of a written table when it plans, and broadcasts it only if it is small.
+    spark = lines.sparkSession
+    path = scratch_path(spark, "account-layouts")
+    layouts.write.parquet(path)
+    layouts = spark.read.schema(layouts.schema).parquet(path)
+    # A given number of partitions keeps them from being merged by size, since the rows multiply afterwards.
+    spread = sums.filter("n > 0").dropna(subset=["DT_REFER", "CD_CVM"]).repartition(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), "DT_REFER", "CD_CVM")
     keys = ["as_of", "DT_REFER", "CD_CVM"]
-    cells = reliable_checkpoint(kept.groupBy(*keys, "CD_CONTA").agg(mean_amount().alias("value")))
-    last = cells.groupBy("as_of", "CD_CONTA").agg(F.max("DT_REFER").alias("last"))
-    latest = Window.partitionBy("as_of")
-    layout = last.withColumn("latest", F.max("last").over(latest)).filter("last = latest").select("as_of", "CD_CONTA")
-    cells = cells.filter("value is not null").dropna(subset=keys).join(layout, ["as_of", "CD_CONTA"], "left_semi")
+    cells = (spread.join(layouts, "CD_CONTA").withColumn("as_of", F.explode(F.filter("in_layout", in_span)))
+             .groupBy(*keys, "CD_CONTA").agg(mean_amount("total", "n").alias("value")))
     return cells_to_map(cells, keys)
 
 
